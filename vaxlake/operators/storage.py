@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
 
@@ -120,9 +119,5 @@ def upsert(rows: DataFrame, table_path: str, key: Sequence[str]) -> DataFrame:
     if latest is not None:
         kept = spark.read.parquet(latest).join(rows.select(*key), list(key), "left_anti")
         merged = kept.unionByName(rows)
-    return read_table(spark, replace_table(merged, table_path).rsplit("/v=", 1)[0])
-
-
-def null_safe_key(cols: Sequence[str]):
-    """A single struct column for keys that may hold nulls."""
-    return F.struct(*cols)
+    replace_table(merged, table_path)
+    return read_table(spark, table_path)
