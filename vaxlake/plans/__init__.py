@@ -11,14 +11,20 @@ from __future__ import annotations
 import os
 
 _HERE = os.path.dirname(__file__)
+_FOLDERS = (_HERE, os.path.join(os.path.dirname(_HERE), "streaming"))
 
 
 def reference_sql(name: str) -> str:
     """SQL text stating what query ``name`` returns, over the raw sheets."""
-    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+    for folder in _FOLDERS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as fh:
+                return fh.read()
+    raise FileNotFoundError(name)
 
 
 def reference_sql_names() -> list[str]:
     """Names of all queries that ship a SQL statement."""
-    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
+    return sorted(f[:-4] for folder in _FOLDERS for f in os.listdir(folder)
+                  if f.endswith(".sql"))
