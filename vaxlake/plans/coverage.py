@@ -147,7 +147,11 @@ def cumulative_vaccinations(spark: SparkSession, source) -> DataFrame:
     Reduced to one row per (dose, date) before the running sum, so the
     ordered window sees one row per calendar day.
     """
-    history = patient_dose_history(spark, source)
+    return cumulative_from_history(patient_dose_history(spark, source))
+
+
+def cumulative_from_history(history: DataFrame) -> DataFrame:
+    """Running totals of first and second doses from dose-history rows."""
     long = history.select(F.expr("stack(2, 1, date1, 2, date2) AS (dose, date)")).where(
         F.col("date").isNotNull())
     per_day = long.groupBy("dose", "date").agg(F.count(F.lit(1)).alias("n"))
