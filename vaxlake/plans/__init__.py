@@ -14,7 +14,7 @@ _HERE = os.path.dirname(__file__)
 _FOLDERS = (_HERE, os.path.join(os.path.dirname(_HERE), "streaming"))
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """SQL text stating what query ``name`` returns, over the raw sheets."""
     for folder in _FOLDERS:
         path = os.path.join(folder, f"{name}.sql")
@@ -24,7 +24,7 @@ def reference_sql(name: str) -> str:
     raise FileNotFoundError(name)
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of all queries that ship a SQL statement."""
     return sorted(f[:-4] for folder in _FOLDERS for f in os.listdir(folder)
                   if f.endswith(".sql"))

@@ -50,9 +50,9 @@ def course_completion(spark: SparkSession, source) -> DataFrame:
     """Flags patients whose dose count meets the requirement of a vaccine
     given on the earliest appointment day of the whole table.
 
-    This reproduces an uncorrelated "no earlier appointment" test: only
-    patients vaccinated on that first day can be flagged. See
-    :func:`course_completion_per_patient` for the per-patient reading.
+    The requirement is looked up for that single day, so only patients
+    vaccinated on it can be flagged. See :func:`course_completion_per_patient`
+    for each patient's own first dose.
     """
     t = open_tables(spark, source)
     first_day = t.appointments.agg(F.min(day("date")).alias("date"))
