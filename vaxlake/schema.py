@@ -76,6 +76,11 @@ class ModelTable:
     def column_names(self) -> tuple[str, ...]:
         return tuple(c for c, _ in self.columns)
 
+    @property
+    def key_is_whole_row(self) -> bool:
+        """True when the key spans every column: distinct rows never share it."""
+        return set(self.key) == set(self.column_names)
+
 
 def _same(*names: str) -> tuple[tuple[str, str], ...]:
     return tuple((n, n) for n in names)

@@ -24,6 +24,25 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+_COLUMNS_SEEN: dict[tuple, list[str]] = {}
+
+
+def file_columns(spark: SparkSession, path: str) -> list[str]:
+    """Column names stored in the parquet files at ``path``.
+
+    Remembered per process for the same files (names, sizes and modification
+    times), so repeated queries over unchanged inputs skip the footer read.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = (path, tuple((str(st.getPath()), st.getLen(), st.getModificationTime())
+                         for st in fs.listStatus(p)))
+    if state not in _COLUMNS_SEEN:
+        _COLUMNS_SEEN[state] = spark.read.parquet(path).columns
+    return _COLUMNS_SEEN[state]
+
+
 def read_raw(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read one raw table with an explicit schema, trimming header names.
 
@@ -32,7 +51,7 @@ def read_raw(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     declared type is imposed on the scan. Columns the model does not know are
     not read.
     """
-    file_names = spark.read.parquet(path).columns
+    file_names = file_columns(spark, path)
     by_clean = {n.strip().lower(): n for n in file_names}
     missing = [f.name for f in schema.fields if f.name not in by_clean]
     if missing:
