@@ -73,6 +73,13 @@ def course_completion_per_patient(spark: SparkSession, source) -> DataFrame:
     return _flag_patients(t, met)
 
 
+def first_dose_days(recs: DataFrame, days: int) -> DataFrame:
+    """Rows on each patient's first ``days`` distinct dose days, numbered in
+    ``dose_day`` (1 = first day)."""
+    w = Window.partitionBy("patient").orderBy("date")
+    return recs.withColumn("dose_day", F.dense_rank().over(w)).where(F.col("dose_day") <= days)
+
+
 def patient_dose_history(spark: SparkSession, source) -> DataFrame:
     """First and second dose day and vaccine name side by side, per patient.
 
@@ -83,10 +90,12 @@ def patient_dose_history(spark: SparkSession, source) -> DataFrame:
     """
     t = open_tables(spark, source)
     recs = D.dose_records(t).select("patient", "date", F.col("vaccinename").alias("type"))
-    first = nth_distinct_per_key(recs, ["patient"], "date", 1).select(
+    # One ranking feeds both sides, so the dose join and its shuffle run once.
+    ranked = first_dose_days(recs, 2)
+    first = ranked.where(F.col("dose_day") == 1).select(
         F.col("patient").alias("patientssno"), F.col("date").alias("date1"),
         F.col("type").alias("vaccinetype1"))
-    second = nth_distinct_per_key(recs, ["patient"], "date", 2).select(
+    second = ranked.where(F.col("dose_day") == 2).select(
         F.col("patient").alias("patientssno"), F.col("date").alias("date2"),
         F.col("type").alias("vaccinetype2")).distinct()
     patients = t.patients.select(F.col("ssno").alias("patientssno")).distinct()
