@@ -14,7 +14,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
 
@@ -94,20 +94,32 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(latest)
 
 
-def insert_new_keys(rows: DataFrame, table_path: str, key: Sequence[str]) -> DataFrame:
+def insert_new_keys(rows: DataFrame, table_path: str, key: Sequence[str],
+                    partition_by: tuple[str, Column] | None = None) -> DataFrame:
     """Merge ``rows`` into an append-only stored table by ``key``.
 
     Only keys not stored yet are appended, once each, so merging the same rows
     again, in any split or order, adds nothing. The table lives directly in
     ``table_path``; each append is one Spark job whose files appear together
-    at job commit. Assumes a single writer at a time.
+    at job commit. With ``partition_by`` = (name, expression of the key
+    columns), the table is partitioned by that column and only the stored
+    partitions the incoming rows touch are read for the comparison. Assumes a
+    single writer at a time.
     """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates(list(key))
+    if partition_by is not None:
+        fresh = fresh.withColumn(partition_by[0], partition_by[1])
     if path_exists(spark, f"{table_path.rstrip('/')}/_SUCCESS"):
-        stored_keys = spark.read.parquet(table_path).select(*key)
-        fresh = fresh.join(stored_keys, list(key), "left_anti")
-    fresh.write.mode("append").parquet(table_path)
+        stored = spark.read.parquet(table_path)
+        if partition_by is not None:
+            touched = fresh.select(partition_by[0]).distinct()
+            stored = stored.join(touched, partition_by[0], "left_semi")
+        fresh = fresh.join(stored.select(*key), list(key), "left_anti")
+    writer = fresh.write.mode("append")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by[0])
+    writer.parquet(table_path)
     return spark.read.parquet(table_path)
 
 
