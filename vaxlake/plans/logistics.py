@@ -1,10 +1,10 @@
 """Batch, stock and transport analyses.
 
-Transport legs are reduced to distinct (batch, day, site) facts before any
-per-batch window, so a heavily shipped batch costs one row per distinct
-arrival, not one per raw leg. Event usage counts distinct patients per
-(day, site) once and joins the counts to events, instead of joining raw
-appointments to events.
+Transport legs are reduced to distinct (batch, day, site) facts before the
+latest arrival per batch is found, and that maximum is a grouped aggregation
+joined back, so a heavily shipped batch is never gathered into one task.
+Event usage counts distinct patients per (day, site) once and joins the
+counts to events, instead of joining raw appointments to events.
 """
 
 from __future__ import annotations
@@ -169,30 +169,36 @@ def transport_custody_breaks(spark: SparkSession, source) -> DataFrame:
     """Legs departing from somewhere other than where the batch last arrived.
 
     The previous legs of a leg are the arrived legs of the same batch at the
-    greatest departure time strictly before its own. Arrived legs are grouped
-    by (batch, departure time) into the set of their arrival sites; legs and
-    groups are then merged in one time-ordered pass per batch, each leg
-    picking up the last group before it (an as-of join).
+    greatest departure time strictly before its own. That time is found in one
+    time-ordered pass per batch over the distinct legs and arrived departure
+    times (an as-of join); the break test is then an anti join against the
+    arrived legs at that time, and ``expected_from`` their smallest arrival
+    site, so no per-group lists are built.
     """
     t = open_tables(spark, source)
     legs = t.transports.select("batch", "departuredate", "departurepoint").distinct()
     arrived = (t.transports.where(F.col("arrivaldate").isNotNull())
-               .groupBy("batch", "departuredate")
-               .agg(F.collect_set("arrivalpoint").alias("points")))
-    # Groups sort after legs at the same time, so a leg only sees earlier ones.
+               .select("batch", "departuredate", "arrivalpoint").distinct())
+    arrived_times = arrived.select("batch", "departuredate").distinct()
+    # Arrived times sort after legs at the same time, so a leg only sees earlier ones.
     stream = (legs.select("batch", "departuredate", "departurepoint",
-                          F.lit(None).cast("array<string>").alias("points"),
+                          F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
                           F.lit(0).alias("kind"))
-              .unionByName(arrived.select("batch", "departuredate",
-                                          F.lit(None).cast("string").alias("departurepoint"),
-                                          "points", F.lit(1).alias("kind"))))
+              .unionByName(arrived_times.select(
+                  "batch", "departuredate", F.lit(None).cast("string").alias("departurepoint"),
+                  F.col("departuredate").alias("arrived_at"), F.lit(1).alias("kind"))))
     w = (Window.partitionBy("batch").orderBy("departuredate", "kind")
          .rowsBetween(Window.unboundedPreceding, -1))
-    with_prev = stream.withColumn("previous", F.last("points", ignorenulls=True).over(w))
-    return (with_prev.where((F.col("kind") == 0) & F.col("previous").isNotNull()
-                            & ~F.array_contains("previous", F.col("departurepoint")))
-            .select("batch", "departuredate", "departurepoint",
-                    F.array_min("previous").alias("expected_from")))
+    with_prev = (stream.withColumn("previous", F.last("arrived_at", ignorenulls=True).over(w))
+                 .where((F.col("kind") == 0) & F.col("previous").isNotNull())
+                 .select("batch", "departuredate", "departurepoint", "previous"))
+    same_site = arrived.select("batch", F.col("departuredate").alias("previous"),
+                               F.col("arrivalpoint").alias("departurepoint"))
+    expected = (arrived.groupBy("batch", F.col("departuredate").alias("previous"))
+                .agg(F.min("arrivalpoint").alias("expected_from")))
+    return (with_prev.join(same_site, ["batch", "previous", "departurepoint"], "left_anti")
+            .join(expected, ["batch", "previous"])
+            .select("batch", "departuredate", "departurepoint", "expected_from"))
 
 
 def manufacturer_license_matrix(spark: SparkSession, source) -> DataFrame:
