@@ -294,3 +294,25 @@ def stored_dose_records(spark: SparkSession, source, target: str | None = None)
     target = target or run_dir(spark, "dose_records")
     replace_table(dose_records(spark, source), target)
     return read_table(spark, target)
+
+
+def course_completion_by_vaccine(spark: SparkSession, source) -> DataFrame:
+    """Per vaccine id, patients who started their course with it and how many
+    completed it.
+
+    A patient starts with every vaccine among their dose records on their first
+    dose day; they complete it when their number of distinct dose days reaches
+    that vaccine's required doses. ``share`` = completed / started.
+    """
+    t = open_tables(spark, source)
+    recs = D.dose_records(t).select("patient", "date", "vaccine", "requireddoses")
+    started = (first_dose_days(recs, 1).select("patient", "vaccine", "requireddoses")
+               .distinct())
+    dose_days = (recs.select("patient", "date").distinct().groupBy("patient")
+                 .agg(F.count(F.lit(1)).alias("days")))
+    joined = started.join(dose_days, "patient")
+    return (joined.groupBy("vaccine")
+            .agg(F.count(F.lit(1)).alias("started"),
+                 F.count(F.when(F.col("days") >= F.col("requireddoses"), True))
+                 .alias("completed"))
+            .withColumn("share", F.col("completed") / F.col("started")))
