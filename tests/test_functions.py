@@ -57,7 +57,8 @@ def test_frequency_label(spark, freq, label):
 
 @pytest.mark.parametrize("address,city", [("Arena Plaza 1, HELSINKI", "HELSINKI"),
                                           ("Kettle Way 50, Helsinki ", "HELSINKI"),
-                                          ("a, b, Espoo", "ESPOO"), ("No comma", None)])
+                                          ("a, b, Espoo", "ESPOO"), ("No comma", None),
+                                          ("Pier 2,\tTurku\n", "TURKU")])
 def test_city_of(spark, address, city):
     assert one(spark, city_of(F.lit(address))) == city
 

@@ -102,9 +102,11 @@ def key_text(*parts: "str | Column") -> Column:
 
 
 def city_of(address: "str | Column") -> Column:
-    """Upper-cased, trimmed text after the last comma; no comma gives null."""
+    """Upper-cased text after the last comma, surrounding white space removed;
+    no comma gives null."""
     a = col_of(address)
-    return F.when(a.contains(","), F.upper(F.trim(F.substring_index(a, ",", -1))))
+    tail = F.regexp_replace(F.substring_index(a, ",", -1), r"^\s+|\s+$", "")
+    return F.when(a.contains(","), F.upper(tail))
 
 
 def week_start(d: "str | Column") -> Column:
