@@ -165,33 +165,58 @@ def batches_in_transit(spark: SparkSession, source) -> DataFrame:
             .select("batch", "departuredate", "departurepoint").distinct())
 
 
+def previous_arrived_departure(legs: DataFrame, arrived_times: DataFrame) -> DataFrame:
+    """For each leg (batch, departuredate), the greatest arrived departure time
+    of the same batch strictly before it, as ``previous`` (null if none).
+
+    An as-of join split in two levels so that no task holds a whole batch:
+    within a day, one ordered pass per (batch, day); across days, a running
+    maximum over one row per (batch, day), which the calendar bounds.
+    """
+    legs_d = legs.withColumn("_day", day("departuredate"))
+    arr_d = arrived_times.withColumn("_day", day("departuredate"))
+    # Same day: arrived times sort after legs at the same time, so a leg only
+    # sees strictly earlier ones.
+    stream = (legs_d.select("batch", "_day", "departuredate",
+                            F.lit(None).cast("timestamp_ntz").alias("_at"), F.lit(0).alias("_k"))
+              .unionByName(arr_d.select("batch", "_day", "departuredate",
+                                        F.col("departuredate").alias("_at"),
+                                        F.lit(1).alias("_k"))))
+    within = (Window.partitionBy("batch", "_day").orderBy("departuredate", "_k")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    same_day = (stream.withColumn("_same", F.last("_at", ignorenulls=True).over(within))
+                .where(F.col("_k") == 0).select("batch", "_day", "departuredate", "_same")
+                .distinct())
+    # Earlier days: latest arrived time of each day, then a running maximum.
+    day_max = arr_d.groupBy("batch", "_day").agg(F.max("departuredate").alias("_max"))
+    days = (legs_d.select("batch", "_day").distinct()
+            .join(day_max, ["batch", "_day"], "full"))
+    before = (Window.partitionBy("batch").orderBy("_day")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = days.select("batch", "_day", F.max("_max").over(before).alias("_earlier"))
+    return (same_day.join(earlier, ["batch", "_day"], "left")
+            .select("batch", "departuredate",
+                    F.coalesce("_same", "_earlier").alias("previous")))
+
+
 def transport_custody_breaks(spark: SparkSession, source) -> DataFrame:
     """Legs departing from somewhere other than where the batch last arrived.
 
     The previous legs of a leg are the arrived legs of the same batch at the
-    greatest departure time strictly before its own. That time is found in one
-    time-ordered pass per batch over the distinct legs and arrived departure
-    times (an as-of join); the break test is then an anti join against the
-    arrived legs at that time, and ``expected_from`` their smallest arrival
-    site, so no per-group lists are built.
+    greatest departure time strictly before its own (see
+    :func:`previous_arrived_departure`). A leg is a break when its departure
+    site is none of their arrival sites (an anti join), and ``expected_from`` is
+    the smallest of those sites.
     """
     t = open_tables(spark, source)
     legs = t.transports.select("batch", "departuredate", "departurepoint").distinct()
     arrived = (t.transports.where(F.col("arrivaldate").isNotNull())
                .select("batch", "departuredate", "arrivalpoint").distinct())
-    arrived_times = arrived.select("batch", "departuredate").distinct()
-    # Arrived times sort after legs at the same time, so a leg only sees earlier ones.
-    stream = (legs.select("batch", "departuredate", "departurepoint",
-                          F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
-                          F.lit(0).alias("kind"))
-              .unionByName(arrived_times.select(
-                  "batch", "departuredate", F.lit(None).cast("string").alias("departurepoint"),
-                  F.col("departuredate").alias("arrived_at"), F.lit(1).alias("kind"))))
-    w = (Window.partitionBy("batch").orderBy("departuredate", "kind")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    with_prev = (stream.withColumn("previous", F.last("arrived_at", ignorenulls=True).over(w))
-                 .where((F.col("kind") == 0) & F.col("previous").isNotNull())
-                 .select("batch", "departuredate", "departurepoint", "previous"))
+    previous = previous_arrived_departure(
+        legs.select("batch", "departuredate").distinct(),
+        arrived.select("batch", "departuredate").distinct())
+    with_prev = (legs.join(previous, ["batch", "departuredate"])
+                 .where(F.col("previous").isNotNull()))
     same_site = arrived.select("batch", F.col("departuredate").alias("previous"),
                                F.col("arrivalpoint").alias("departurepoint"))
     expected = (arrived.groupBy("batch", F.col("departuredate").alias("previous"))
