@@ -59,7 +59,7 @@ def test_dedup_and_alerts_pass_each_row_once(spark, scratch):
     add(chunks, folder, "appointments", 0)
     add(chunks, folder, "appointments", 2)
     S.start_dedup_appointments(spark, folder, f"{out}/sink", f"{out}/ck", files_per_trigger=1)
-    got = spark.read.parquet(f"{out}/sink")
+    got = S.read_sink(spark, f"{out}/sink").drop("batch")
     assert got.count() == got.select(*S.DOSE_KEY).distinct().count()
     a = RawTables(spark, source).appointments
     assert got.count() == a.select("patient", day("date"), "vaccinationpoint").distinct().count()
@@ -72,8 +72,19 @@ def test_dedup_and_alerts_pass_each_row_once(spark, scratch):
     add(dchunks, dfolder, "diagnoses", 0)
     add(dchunks, dfolder, "diagnoses", 1)
     S.start_critical_diagnosis_alerts(spark, dfolder, f"{aout}/sink", f"{aout}/ck")
-    alerts = spark.read.parquet(f"{aout}/sink")
+    alerts = S.read_sink(spark, f"{aout}/sink").drop("batch")
     assert alerts.count() == alerts.select(*S.ALERT_KEY).distinct().count()
     batch = S.stream_critical_diagnosis_alerts(spark, source,
                                                os.path.join(scratch, uuid.uuid4().hex))
     assert alerts.count() == batch.count()
+
+
+def test_replayed_batch_writes_nothing_and_unfinished_attempts_are_ignored(spark, scratch):
+    sink = os.path.join(scratch, f"sink-{uuid.uuid4().hex[:8]}")
+    rows = spark.createDataFrame([("P1", 1)], "patient string, n int")
+    S.write_batch(rows, sink, 0)
+    S.write_batch(spark.createDataFrame([("P2", 2)], "patient string, n int"), sink, 0)
+    # An attempt without a finished job commit, as a crash would leave it.
+    os.makedirs(os.path.join(sink, "batch=1", "attempt=0-crashed"))
+    got = S.read_sink(spark, sink)
+    assert [tuple(r) for r in got.collect()] == [("P1", 1, 0)]

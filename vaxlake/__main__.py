@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="vaxlake", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("source", nargs="?", help="folder with one <sheet>.parquet per sheet")
-    parser.add_argument("--out", help="write the result here as parquet (replaced)")
+    parser.add_argument("--out", help="write the result here as parquet (must not exist)")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the queries")
     args = parser.parse_args(argv)
@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = find_query(args.query)(spark, args.source)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
     return 0

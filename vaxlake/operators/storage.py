@@ -77,6 +77,33 @@ def latest_version(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first write attempt below ``folder`` that completed, or None.
+
+    Writes that may be repeated after a failure go to a fresh
+    ``attempt=<id>`` folder each time; an attempt counts once Spark's job
+    commit has left its ``_SUCCESS`` marker. Unfinished attempts are never read
+    and never deleted.
+    """
+    for child in sorted(c for c in list_children(spark, folder) if c.startswith("attempt=")):
+        candidate = f"{folder.rstrip('/')}/{child}"
+        if is_written(spark, candidate):
+            return candidate
+    return None
+
+
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write ``df`` below ``folder`` unless an earlier attempt finished; return
+    the finished attempt's path."""
+    spark = df.sparkSession
+    done = finished_attempt(spark, folder)
+    if done is not None:
+        return done
+    target = f"{folder.rstrip('/')}/attempt={new_version_id()}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
 def replace_table(df: DataFrame, table_path: str) -> str:
     """Write ``df`` as the new version of a stored table and commit it."""
     spark = df.sparkSession

@@ -9,9 +9,10 @@ survive restarts through a checkpoint folder:
   late rows for old days must still count.
 * ``dedup_appointments`` and ``critical_diagnosis_alerts`` use
   ``foreachBatch``: each micro-batch is processed as a batch job and written
-  to ``<sink>/batch=<id>``. A micro-batch replayed after a failure overwrites
-  its own folder and only compares against earlier batches, so a restart
-  never writes a row twice.
+  once to ``<sink>/batch=<id>/attempt=<n>``. A micro-batch replayed after a
+  failure finds its finished attempt and writes nothing (an unfinished one is
+  ignored), and it only compares against earlier batches, so a restart never
+  writes a row twice.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.functions.columns import day
-from vaxlake.operators.storage import path_exists
+from vaxlake.operators.storage import finished_attempt, list_children, write_once
 from vaxlake.schema import RAW_SCHEMAS
 from vaxlake.session import run_dir
 from vaxlake.sources.raw import open_tables, read_raw, table_path
@@ -58,12 +59,47 @@ def _run(query_builder, checkpoint: str, available_now: bool):
     return query
 
 
+def _batch_folder(sink: str, batch_id: int) -> str:
+    return f"{sink.rstrip('/')}/batch={batch_id}"
+
+
+def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write a micro-batch's output once: a replay after a failure finds the
+    finished attempt and writes nothing; an unfinished attempt is ignored."""
+    write_once(df, _batch_folder(sink, batch_id))
+
+
+def read_sink(spark: SparkSession, sink: str, before: int | None = None,
+              empty_schema: str | None = None) -> DataFrame | None:
+    """The finished micro-batch outputs of a sink (``batch`` column included),
+    optionally only those of batches before ``before``. With none, an empty
+    frame of ``empty_schema`` (plus ``batch``), or None without a schema."""
+    paths = []
+    for child in list_children(spark, sink):
+        if not child.startswith("batch="):
+            continue
+        if before is not None and int(child.split("=", 1)[1]) >= before:
+            continue
+        done = finished_attempt(spark, f"{sink.rstrip('/')}/{child}")
+        if done is not None:
+            paths.append(done)
+    if not paths:
+        if empty_schema is None:
+            return None
+        return spark.createDataFrame([], f"{empty_schema}, batch int")
+    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
+
+
 def _earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
     """Rows a sink received from micro-batches before ``batch_id``."""
-    if not path_exists(spark, sink):
-        return None
-    stored = spark.read.parquet(sink)
-    return stored.where(F.col("batch") < batch_id).drop("batch")
+    stored = read_sink(spark, sink, before=batch_id)
+    return None if stored is None else stored.drop("batch")
+
+
+# Output schemas of the three sinks.
+SITE_DAY_SCHEMA = "vaccinationpoint string, date date, doses bigint"
+DOSE_SCHEMA = "patient string, date date, vaccinationpoint string, first_time timestamp_ntz"
+ALERT_SCHEMA = "patient string, symptom string, date date, last_dose_date date"
 
 
 # Site daily doses ---------------------------------------------------------
@@ -77,7 +113,7 @@ def start_site_daily_doses(spark: SparkSession, folder: str, sink: str, checkpoi
               .groupBy("vaccinationpoint", "date").agg(F.count(F.lit(1)).alias("doses")))
 
     def write_changes(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        write_batch(changes, sink, batch_id)
 
     builder = counts.writeStream.outputMode("update").foreachBatch(write_changes)
     return _run(builder, checkpoint, available_now)
@@ -85,7 +121,7 @@ def start_site_daily_doses(spark: SparkSession, folder: str, sink: str, checkpoi
 
 def site_daily_doses_table(spark: SparkSession, sink: str) -> DataFrame:
     """Current counts: the latest change of every (site, day)."""
-    changes = spark.read.parquet(sink)
+    changes = read_sink(spark, sink, empty_schema=SITE_DAY_SCHEMA)
     return (changes.groupBy("vaccinationpoint", "date")
             .agg(F.max_by("doses", "batch").alias("doses")))
 
@@ -119,7 +155,7 @@ def start_dedup_appointments(spark: SparkSession, folder: str, sink: str, checkp
             # Only days present in this micro-batch can hold a repeat.
             seen = seen.join(doses.select("date").distinct(), "date", "left_semi")
             doses = doses.join(seen.select(*DOSE_KEY), DOSE_KEY, "left_anti")
-        doses.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        write_batch(doses, sink, batch_id)
 
     builder = rows.writeStream.foreachBatch(emit_new)
     return _run(builder, checkpoint, available_now)
@@ -131,7 +167,8 @@ def stream_dedup_appointments(spark: SparkSession, source, target: str | None =
     folder = open_tables(spark, source).folder
     target = target or run_dir(spark, "dedup_appointments")
     start_dedup_appointments(spark, folder, f"{target}/sink", f"{target}/checkpoint")
-    return spark.read.parquet(f"{target}/sink").select(*DOSE_KEY, "first_time")
+    return read_sink(spark, f"{target}/sink", empty_schema=DOSE_SCHEMA).select(
+        *DOSE_KEY, "first_time")
 
 
 # Critical diagnosis alerts ------------------------------------------------
@@ -162,7 +199,7 @@ def start_critical_diagnosis_alerts(spark: SparkSession, folder: str, sink: str,
                 .where(F.col("visit") <= F.col("date"))
                 .groupBy(*ALERT_KEY).agg(F.max("visit").alias("last_dose_date")))
         alerts = new.join(last, ALERT_KEY, "left").select(*ALERT_KEY, "last_dose_date")
-        alerts.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        write_batch(alerts, sink, batch_id)
 
     builder = rows.writeStream.foreachBatch(emit_alerts)
     return _run(builder, checkpoint, available_now)
@@ -174,4 +211,5 @@ def stream_critical_diagnosis_alerts(spark: SparkSession, source, target: str |
     folder = open_tables(spark, source).folder
     target = target or run_dir(spark, "critical_alerts")
     start_critical_diagnosis_alerts(spark, folder, f"{target}/sink", f"{target}/checkpoint")
-    return spark.read.parquet(f"{target}/sink").select(*ALERT_KEY, "last_dose_date")
+    return read_sink(spark, f"{target}/sink", empty_schema=ALERT_SCHEMA).select(
+        *ALERT_KEY, "last_dose_date")
