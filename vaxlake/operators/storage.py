@@ -92,15 +92,19 @@ def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def write_once(df: DataFrame, folder: str) -> str:
+def write_once(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
     """Write ``df`` below ``folder`` unless an earlier attempt finished; return
-    the finished attempt's path."""
+    the finished attempt's path. ``partition_by`` names a column to partition
+    the files by."""
     spark = df.sparkSession
     done = finished_attempt(spark, folder)
     if done is not None:
         return done
     target = f"{folder.rstrip('/')}/attempt={new_version_id()}"
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
     return target
 
 

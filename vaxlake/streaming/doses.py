@@ -12,7 +12,8 @@ survive restarts through a checkpoint folder:
   once to ``<sink>/batch=<id>/attempt=<n>``. A micro-batch replayed after a
   failure finds its finished attempt and writes nothing (an unfinished one is
   ignored), and it only compares against earlier batches, so a restart never
-  writes a row twice.
+  writes a row twice. Sink files are partitioned by month, so a micro-batch
+  reads back only the months it touches, not the whole history.
 """
 
 from __future__ import annotations
@@ -63,10 +64,14 @@ def _batch_folder(sink: str, batch_id: int) -> str:
     return f"{sink.rstrip('/')}/batch={batch_id}"
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, sink: str, batch_id: int, by_month_of: str | None = None) -> None:
     """Write a micro-batch's output once: a replay after a failure finds the
-    finished attempt and writes nothing; an unfinished attempt is ignored."""
-    write_once(df, _batch_folder(sink, batch_id))
+    finished attempt and writes nothing; an unfinished attempt is ignored.
+    With ``by_month_of`` (a date column), files are partitioned by its month so
+    later micro-batches read back only the months they touch."""
+    if by_month_of is not None:
+        df = df.withColumn("month", F.date_format(by_month_of, "yyyy-MM"))
+    write_once(df, _batch_folder(sink, batch_id), "month" if by_month_of else None)
 
 
 def read_sink(spark: SparkSession, sink: str, before: int | None = None,
@@ -87,13 +92,24 @@ def read_sink(spark: SparkSession, sink: str, before: int | None = None,
         if empty_schema is None:
             return None
         return spark.createDataFrame([], f"{empty_schema}, batch int")
-    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
+    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt", "month")
 
 
-def _earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    """Rows a sink received from micro-batches before ``batch_id``."""
-    stored = read_sink(spark, sink, before=batch_id)
-    return None if stored is None else stored.drop("batch")
+def _earlier_in_months(spark: SparkSession, sink: str, batch_id: int, rows: DataFrame,
+                       date_col: str) -> DataFrame | None:
+    """Earlier micro-batch output of the months that ``rows`` touch."""
+    paths = []
+    for child in list_children(spark, sink):
+        if child.startswith("batch=") and int(child.split("=", 1)[1]) < batch_id:
+            done = finished_attempt(spark, f"{sink.rstrip('/')}/{child}")
+            if done is not None:
+                paths.append(done)
+    if not paths:
+        return None
+    stored = spark.read.option("basePath", sink).parquet(*paths)
+    months = rows.select(F.date_format(date_col, "yyyy-MM").alias("month")).distinct()
+    # A filter on the partition column: only the touched months are read.
+    return stored.join(months, "month", "left_semi").drop("attempt", "month", "batch")
 
 
 # Output schemas of the three sinks.
@@ -150,12 +166,10 @@ def start_dedup_appointments(spark: SparkSession, folder: str, sink: str, checkp
     def emit_new(batch: DataFrame, batch_id: int) -> None:
         doses = (batch.groupBy("patient", day("date").alias("date"), "vaccinationpoint")
                  .agg(F.min("date").alias("first_time")))
-        seen = _earlier_batches(spark, sink, batch_id)
+        seen = _earlier_in_months(spark, sink, batch_id, doses, "date")
         if seen is not None:
-            # Only days present in this micro-batch can hold a repeat.
-            seen = seen.join(doses.select("date").distinct(), "date", "left_semi")
             doses = doses.join(seen.select(*DOSE_KEY), DOSE_KEY, "left_anti")
-        write_batch(doses, sink, batch_id)
+        write_batch(doses, sink, batch_id, by_month_of="date")
 
     builder = rows.writeStream.foreachBatch(emit_new)
     return _run(builder, checkpoint, available_now)
@@ -191,7 +205,7 @@ def start_critical_diagnosis_alerts(spark: SparkSession, folder: str, sink: str,
     def emit_alerts(batch: DataFrame, batch_id: int) -> None:
         new = (batch.select("patient", "symptom", day("date").alias("date")).distinct()
                .join(critical, "symptom", "left_semi"))
-        seen = _earlier_batches(spark, sink, batch_id)
+        seen = _earlier_in_months(spark, sink, batch_id, new, "date")
         if seen is not None:
             new = new.join(seen.select(*ALERT_KEY), ALERT_KEY, "left_anti")
         last = (new.join(visit_days.join(new.select("patient").distinct(), "patient",
@@ -199,7 +213,7 @@ def start_critical_diagnosis_alerts(spark: SparkSession, folder: str, sink: str,
                 .where(F.col("visit") <= F.col("date"))
                 .groupBy(*ALERT_KEY).agg(F.max("visit").alias("last_dose_date")))
         alerts = new.join(last, ALERT_KEY, "left").select(*ALERT_KEY, "last_dose_date")
-        write_batch(alerts, sink, batch_id)
+        write_batch(alerts, sink, batch_id, by_month_of="date")
 
     builder = rows.writeStream.foreachBatch(emit_alerts)
     return _run(builder, checkpoint, available_now)
