@@ -98,7 +98,9 @@ def patient_dose_history(spark: SparkSession, source) -> DataFrame:
     second = ranked.where(F.col("dose_day") == 2).select(
         F.col("patient").alias("patientssno"), F.col("date").alias("date2"),
         F.col("type").alias("vaccinetype2")).distinct()
-    patients = t.patients.select(F.col("ssno").alias("patientssno")).distinct()
+    # Derived from the distinct patient rows, so queries that also need those
+    # rows (age groups) share one aggregation of the patients sheet.
+    patients = D.patient_rows(t).select(F.col("ssno").alias("patientssno")).distinct()
     return (patients.join(first, "patientssno", "left")
                     .join(second, "patientssno", "left")
                     .select("patientssno", "date1", "vaccinetype1", "date2", "vaccinetype2"))
