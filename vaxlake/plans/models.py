@@ -86,7 +86,8 @@ def adverse_event_risk_model(spark: SparkSession, source,
     from age, gender, vaccine and dose number; return every dose with its
     features, observed label and predicted risk."""
     t = open_tables(spark, source)
-    features = dose_features(t, window_days).persist()
+    # Logistic regression caches its own training input while it iterates.
+    features = dose_features(t, window_days)
     model = fit_risk_model(features)
     return score_doses(model, features)
 
@@ -127,7 +128,7 @@ def dose_demand_forecast(spark: SparkSession, source, horizon_days: int = 28,
     """Forecast daily doses per site after the last recorded day, with the
     batches needed at the site's recent average batch size."""
     t = open_tables(spark, source)
-    daily = daily_site_doses(t).persist()
+    daily = daily_site_doses(t)
     if origin is None:
         last = daily.agg(F.max("date")).first()[0]
         start = last + _dt.timedelta(days=1)
