@@ -133,6 +133,27 @@ def expired_batch_doses(spark: SparkSession, source) -> DataFrame:
                     F.datediff("date", "expirydate").alias("days_past_expiry")))
 
 
+def batch_shelf_life_at_dose(spark: SparkSession, source, soon_days: int = 30) -> DataFrame:
+    """Shelf life left when doses are given, per vaccine id and site.
+
+    For every dose record, days left = the batch's expiry day minus the dose
+    day. Per (vaccine, vaccinationpoint): doses, the fewest and the mean days
+    left, doses given with 0 to ``soon_days`` days left, and doses given after
+    expiry. Stock rotation aims to keep the first two counts low.
+    """
+    t = open_tables(spark, source)
+    expiry = t.batches.select(F.col("id").alias("batch"), day("expirydate").alias("expiry"))
+    left = (D.dose_records(t).join(expiry, "batch")
+            .select("vaccine", "vaccinationpoint",
+                    F.datediff("expiry", "date").alias("days_left")))
+    return left.groupBy("vaccine", "vaccinationpoint").agg(
+        F.count(F.lit(1)).alias("doses"),
+        F.min("days_left").alias("min_days_left"),
+        F.avg("days_left").alias("mean_days_left"),
+        F.count(F.when(F.col("days_left").between(0, soon_days), True)).alias("doses_near_expiry"),
+        F.count(F.when(F.col("days_left") < 0, True)).alias("doses_after_expiry"))
+
+
 def unlicensed_batches(spark: SparkSession, source) -> DataFrame:
     """Batches whose manufacturer holds no license for the batch's vaccine."""
     t = open_tables(spark, source)
