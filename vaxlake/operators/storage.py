@@ -77,6 +77,16 @@ def latest_version(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when any parquet data file lies below ``path``."""
+    fs, p = _hadoop_path(spark, path)
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first write attempt below ``folder`` that completed, or None.
 
@@ -142,7 +152,7 @@ def insert_new_keys(rows: DataFrame, table_path: str, key: Sequence[str],
     if partition_by is not None:
         fresh = fresh.withColumn(partition_by[0], partition_by[1])
     if path_exists(spark, f"{table_path.rstrip('/')}/_SUCCESS"):
-        stored = spark.read.parquet(table_path)
+        stored = spark.read.schema(fresh.schema).parquet(table_path)
         if partition_by is not None:
             touched = fresh.select(partition_by[0]).distinct()
             stored = stored.join(touched, partition_by[0], "left_semi")
@@ -151,7 +161,8 @@ def insert_new_keys(rows: DataFrame, table_path: str, key: Sequence[str],
     if partition_by is not None:
         writer = writer.partitionBy(partition_by[0])
     writer.parquet(table_path)
-    return spark.read.parquet(table_path)
+    # The schema is given, so a table that received no rows yet reads as empty.
+    return spark.read.schema(fresh.schema).parquet(table_path)
 
 
 def upsert(rows: DataFrame, table_path: str, key: Sequence[str]) -> DataFrame:

@@ -88,6 +88,9 @@ def adverse_event_risk_model(spark: SparkSession, source,
     t = open_tables(spark, source)
     # Logistic regression caches its own training input while it iterates.
     features = dose_features(t, window_days)
+    if features.where(F.col("age").isNotNull()).limit(1).count() == 0:
+        # Nothing to learn from: every dose keeps an unknown risk.
+        return features.withColumn("risk", F.lit(None).cast("double"))
     model = fit_risk_model(features)
     return score_doses(model, features)
 
@@ -131,6 +134,10 @@ def dose_demand_forecast(spark: SparkSession, source, horizon_days: int = 28,
     daily = daily_site_doses(t)
     if origin is None:
         last = daily.agg(F.max("date")).first()[0]
+        if last is None:
+            return spark.createDataFrame(
+                [], "vaccinationpoint string, date date, forecast_doses double, "
+                    "batch_size double, batches_needed bigint")
         start = last + _dt.timedelta(days=1)
     else:
         start = _dt.date.fromisoformat(origin)

@@ -22,7 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.functions.columns import day
-from vaxlake.operators.storage import finished_attempt, list_children, write_once
+from vaxlake.operators.storage import (
+    finished_attempt,
+    has_data_files,
+    list_children,
+    write_once,
+)
 from vaxlake.schema import RAW_SCHEMAS
 from vaxlake.session import run_dir
 from vaxlake.sources.raw import open_tables, read_raw, table_path
@@ -74,11 +79,8 @@ def write_batch(df: DataFrame, sink: str, batch_id: int, by_month_of: str | None
     write_once(df, _batch_folder(sink, batch_id), "month" if by_month_of else None)
 
 
-def read_sink(spark: SparkSession, sink: str, before: int | None = None,
-              empty_schema: str | None = None) -> DataFrame | None:
-    """The finished micro-batch outputs of a sink (``batch`` column included),
-    optionally only those of batches before ``before``. With none, an empty
-    frame of ``empty_schema`` (plus ``batch``), or None without a schema."""
+def _finished_paths(spark: SparkSession, sink: str, before: int | None) -> list[str]:
+    """Finished attempts holding data, of batches before ``before`` (or all)."""
     paths = []
     for child in list_children(spark, sink):
         if not child.startswith("batch="):
@@ -86,8 +88,18 @@ def read_sink(spark: SparkSession, sink: str, before: int | None = None,
         if before is not None and int(child.split("=", 1)[1]) >= before:
             continue
         done = finished_attempt(spark, f"{sink.rstrip('/')}/{child}")
-        if done is not None:
+        # A micro-batch without rows leaves no data files to read.
+        if done is not None and has_data_files(spark, done):
             paths.append(done)
+    return paths
+
+
+def read_sink(spark: SparkSession, sink: str, before: int | None = None,
+              empty_schema: str | None = None) -> DataFrame | None:
+    """The finished micro-batch outputs of a sink (``batch`` column included),
+    optionally only those of batches before ``before``. With none, an empty
+    frame of ``empty_schema`` (plus ``batch``), or None without a schema."""
+    paths = _finished_paths(spark, sink, before)
     if not paths:
         if empty_schema is None:
             return None
@@ -98,12 +110,7 @@ def read_sink(spark: SparkSession, sink: str, before: int | None = None,
 def _earlier_in_months(spark: SparkSession, sink: str, batch_id: int, rows: DataFrame,
                        date_col: str) -> DataFrame | None:
     """Earlier micro-batch output of the months that ``rows`` touch."""
-    paths = []
-    for child in list_children(spark, sink):
-        if child.startswith("batch=") and int(child.split("=", 1)[1]) < batch_id:
-            done = finished_attempt(spark, f"{sink.rstrip('/')}/{child}")
-            if done is not None:
-                paths.append(done)
+    paths = _finished_paths(spark, sink, batch_id)
     if not paths:
         return None
     stored = spark.read.option("basePath", sink).parquet(*paths)
