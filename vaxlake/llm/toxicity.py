@@ -24,7 +24,7 @@ from vaxlake.llm.common import blocks, hash_share, read
 
 BUCKETS = 1 << 17
 SAMPLE_TOXIC = 1500
-SAMPLE_CLEAN = 6000
+SAMPLE_CLEAN = 4500
 WORD = re.compile(r"\w+")
 
 
@@ -52,7 +52,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, at = np.unique(ids, return_inverse=True)
             total = np.bincount(at, n, len(held)) if len(held) else np.zeros(0)
             cells.append(held.astype("<i4").tobytes())
-            shares.append((total / max(total.sum(), 1)).astype("<f4").tobytes())
+            shares.append((total / max(total.sum(), 1)).astype("<f2").tobytes())
         yield pa.record_batch({"toxic": batch.column("toxic"), "cells": pa.array(cells, pa.binary()),
                                "shares": pa.array(shares, pa.binary())})
 
@@ -98,10 +98,10 @@ def fit(bags: list[tuple[int, bytes, bytes]], dim: int = 8, epochs: int = 15,
     if len(set(y)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), 5.0 if len(y) and y[0] else -5.0)
     cells = [np.frombuffer(c, "<i4") for _, c, _ in bags]
-    shares = [np.frombuffer(s, "<f4") for _, _, s in bags]
+    shares = [np.frombuffer(s, "<f2") for _, _, s in bags]
     used = np.flatnonzero(np.bincount(np.concatenate(cells), minlength=BUCKETS) >= least)
-    place = np.full(BUCKETS, -1)
-    place[used] = np.arange(len(used))
+    place = np.full(BUCKETS, -1, "i4")
+    place[used] = np.arange(len(used), dtype="i4")
     shares = [s[place[c] >= 0] for c, s in zip(cells, shares)]
     cells = [p[p >= 0] for p in (place[c] for c in cells)]
     params = [rng.normal(0, 0.1, (len(used), dim)).astype("f4"), rng.normal(0, 0.5, dim), np.zeros(1)]
@@ -111,7 +111,7 @@ def fit(bags: list[tuple[int, bytes, bytes]], dim: int = 8, epochs: int = 15,
         order = rng.permutation(len(y))
         for at in range(0, len(y), batch):
             rows = order[at:at + batch]
-            ids, x = np.concatenate([cells[i] for i in rows]), np.concatenate([shares[i] for i in rows])
+            ids, x = np.concatenate([cells[i] for i in rows]), np.concatenate([shares[i] for i in rows]).astype("f4")
             doc = np.repeat(np.arange(len(rows)), [len(cells[i]) for i in rows])
             vectors, w, bias = params
             logit = np.bincount(doc, x * (vectors @ w)[ids], len(rows)) + bias
