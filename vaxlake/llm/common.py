@@ -94,19 +94,46 @@ def components(edges: DataFrame, job: str) -> DataFrame:
     """
     step = stored(edges.select("a", "b").where("a <> b").mapInArrow(_forests, "a long, b long")
                   .distinct(), job)
-    seen = None
-    while True:
+    while not _are_stars(step):
         both = step.union(step.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = stored(both.groupBy("a").agg(F.min("b").alias("m"))
                        .select("a", F.least("a", "m").alias("m")), job)
-        large = (both.where("b > a").join(least, "a")
-                 .select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct())
-        large = stored(large, job)
+        large = stored(both.where("b > a").join(least, "a")
+                       .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), job)
         down = stored(large.groupBy("a").agg(F.min("b").alias("m")), job)
-        small = (large.join(down, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(down.select("a", F.col("m").alias("b"))).distinct())
-        step = stored(small, job)
-        state = step.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if state == seen:
-            return step.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
-        seen = state
+        small = large.join(down, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        step = stored(small.union(down.select("a", F.col("m").alias("b"))).distinct(), job)
+    return step.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """True if every vertex has one parent and no parent has a parent."""
+    parents = edges.select(F.col("b").alias("a")).distinct()
+    return (edges.groupBy("a").count().where("count > 1").isEmpty()
+            and edges.join(parents, "a", "left_semi").isEmpty())
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str = "bucket",
+                 least: int = 100_000) -> Iterator[pa.Table]:
+    """Join batches sorted by ``key`` into tables that never split a key's rows.
+
+    Each table has about ``least`` rows, or one larger group.
+    """
+    held: list[pa.RecordBatch] = []
+    rows = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        last = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
+        if held and not last and held[-1].column(key)[-1].as_py() != keys[-1]:
+            if rows >= least:
+                yield pa.Table.from_batches(held)
+                held, rows = [], 0
+        elif last and rows + last >= least:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held, rows, batch = [], 0, batch.slice(last)
+        held.append(batch)
+        rows += batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held)
