@@ -66,7 +66,7 @@ def within_edits(a: list[str], b: list[str], edits: int) -> np.ndarray:
     n, m = np.array([len(x) for x in a]), np.array([len(x) for x in b])
     result = np.zeros(len(a), bool)
     alive = np.flatnonzero(np.abs(n - m) <= edits)
-    result[alive] = (n[alive] == 0) & (m[alive] == 0)
+    result[alive] = m[alive] == 0
     alive = alive[m[alive] > 0]
     if not len(alive):
         return result
