@@ -86,19 +86,20 @@ def license_notices(documents: DataFrame, templates: list[tuple[str, str]] = TEM
     most = int(max(len(b) for _, b in sets) / ratio + 1)
     least = min(len(b) for _, b in sets) * ratio
     text = F.col("text").cast("string")
+    # Exploding an array of one value makes it a column, which later steps read instead of
+    # working it out again for every template.
     units = documents.select("doc_id", F.posexplode(F.concat(F.array(text), F.split(text, "\n")))
-                             .alias("line_no", "unit"))
-    # A bigram set cannot have more members than the text has characters; repeated
-    # words can make it smaller than the word count, so only the lower bound is strict here.
-    words = units.where(F.length("unit") > least).select(
-        "doc_id", "line_no", F.split(F.trim(F.regexp_replace(F.lower("unit"), "[^a-z0-9]+", " ")), " ").alias("words"))
-    grams = words.where(F.size("words") > F.lit(least)).select("doc_id", "line_no", _bigrams(F.col("words")).alias("grams"))
+                             .alias("line_no", "unit")).where(F.length("unit") > least)
+    plain = F.trim(F.regexp_replace(F.lower("unit"), "[^a-z0-9]+", " "))
+    words = units.select("doc_id", "line_no", F.explode(F.array(F.split(plain, " "))).alias("words"))
+    grams = words.where(F.size("words") > F.lit(least)).select(
+        "doc_id", "line_no", F.explode(F.array(_bigrams(F.col("words")))).alias("grams"))
     n = F.size("grams")
     near = F.filter(known, lambda t: n.between(t["low"], t["high"]))
     scored = F.transform(near, lambda t: F.struct(
         (2 * F.size(F.array_intersect(F.col("grams"), t["grams"])) / (n + F.size(t["grams"]))).alias("dice"),
         t["name"].alias("license")))
-    best = grams.where(n <= most).select("doc_id", "line_no", F.array_max(scored).alias("best"))
+    best = grams.where(n <= most).select("doc_id", "line_no", F.explode(F.array(F.array_max(scored))).alias("best"))
     return best.where(F.col("best.dice") >= threshold).select("doc_id", "line_no", "best.license", "best.dice")
 
 
