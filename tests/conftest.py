@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from vaxlake.schema import RAW_TABLES
+from vaxlake.schema import TABLE_SCHEMAS
 from vaxlake.session import SESSION_DEFAULTS
 
 
@@ -53,7 +53,7 @@ def spark(scratch):
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in TABLE_SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
-from vaxlake.operators.storage import latest_version
 from vaxlake.plans import coverage, integrity, safety
 from vaxlake.schema import RAW_TABLES
 from vaxlake.sources.raw import RawTables
@@ -54,7 +53,7 @@ def test_results_survive_repartitioning(spark, folder):
 
 
 def _written(spark, target, name):
-    return spark.read.parquet(latest_version(spark, f"{target}/{name}"))
+    return integrity.stored(spark, target, name)
 
 
 def test_patient_erasure_leaves_no_references(spark, scratch, folder):

@@ -41,9 +41,27 @@ def test_risk_model_is_calibrated_on_held_out_doses(spark):
     scored = M.score_doses(model, test)
     stats = scored.agg(F.avg("risk").alias("p"), F.avg("label").alias("y")).first()
     assert abs(stats.p - stats.y) < 0.02
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(
-        model.transform(test.fillna({"age": 0.0})))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="risk").evaluate(scored)
     # Not worse than chance on doses the model has not seen.
     assert auc > 0.45
     labels = features.groupBy("label").count().collect()
     assert {r.label for r in labels} <= {0.0, 1.0}
+
+
+def test_risk_model_finds_a_planted_risk(spark):
+    # Made-up doses: the risk rises with age, and is highest where the age is unknown.
+    n = F.col("id")
+    age = F.when(n % 10 != 0, (n * 7 % 90).cast("double"))
+    chance = F.coalesce(age / 100, F.lit(0.95))
+    rows = spark.range(6000).select(
+        F.concat(F.lit("P"), n).alias("patient"), F.lit(dt.date(2021, 5, 1)).alias("date"),
+        F.concat(F.lit("V0"), n % 3).alias("vaccine"), (1 + n % 2).alias("dose_number"), age.alias("age"),
+        F.when(n % 2 == 0, "F").otherwise("M").alias("gender"),
+        (F.pmod(F.hash("id"), F.lit(1000)) / 1000 < chance * chance).cast("double").alias("label"))
+    train, test = rows.where("id % 4 <> 0"), rows.where("id % 4 = 0")
+    scored = M.score_doses(M.fit_risk_model(train), test)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="risk").evaluate(scored)
+    assert auc > 0.8
+    unknown = scored.groupBy(F.col("age").isNull().alias("u")).agg(F.avg("risk").alias("r")).collect()
+    risk = {r.u: r.r for r in unknown}
+    assert risk[True] > 0.8 > risk[False]

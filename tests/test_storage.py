@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import functions as F
 
 from vaxlake.operators.index import with_row_index
 from vaxlake.operators.sinks import replace_indexed
-from vaxlake.operators.storage import insert_new_keys, latest_version, read_table, upsert
+from vaxlake.operators.storage import (
+    commit,
+    insert_new_keys,
+    latest_version,
+    read_table,
+    upsert,
+)
 
 
 def fresh(scratch, name):
@@ -51,3 +58,21 @@ def test_upsert_replaces_by_key(spark, scratch):
     upsert(spark.createDataFrame([(2, "B"), (3, "c")], "k int, v string"), path, ["k"])
     assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [
         (1, "a"), (2, "B"), (3, "c")]
+
+
+def test_interrupted_append_adds_no_rows(spark, scratch):
+    path = fresh(scratch, "stopped")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    # Files of an append whose job commit never came.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/attempt=0-stopped")
+    assert sorted(r.k for r in insert_new_keys(rows, path, ["k"]).collect()) == [1, 2]
+    assert insert_new_keys(rows, path, ["k"]).count() == 2
+
+
+def test_the_version_committed_last_is_read_whatever_its_id(spark, scratch):
+    path = fresh(scratch, "ids")
+    for version, n in (("zzz", 1), ("aaa", 2)):
+        spark.range(n).write.parquet(f"{path}/v={version}")
+        commit(spark, f"{path}/v={version}")
+        time.sleep(0.05)
+    assert read_table(spark, path).count() == 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import uuid
@@ -65,7 +66,6 @@ def test_dedup_and_alerts_pass_each_row_once(spark, scratch):
     assert got.count() == a.select("patient", day("date"), "vaccinationpoint").distinct().count()
 
     dfolder, dchunks = staged_folder(spark, scratch, source, "diagnoses", 2)
-    shutil.copy(os.path.join(source, "appointments.parquet"), dfolder)
     aout = os.path.join(dfolder, "alerts")
     add(dchunks, dfolder, "diagnoses", 0)
     S.start_critical_diagnosis_alerts(spark, dfolder, f"{aout}/sink", f"{aout}/ck")
@@ -79,12 +79,46 @@ def test_dedup_and_alerts_pass_each_row_once(spark, scratch):
     assert alerts.count() == batch.count()
 
 
-def test_replayed_batch_writes_nothing_and_unfinished_attempts_are_ignored(spark, scratch):
+def test_replayed_batch_counts_once_and_unfinished_attempts_are_ignored(spark, scratch):
     sink = os.path.join(scratch, f"sink-{uuid.uuid4().hex[:8]}")
     rows = spark.createDataFrame([("P1", 1)], "patient string, n int")
     S.write_batch(rows, sink, 0)
-    S.write_batch(spark.createDataFrame([("P2", 2)], "patient string, n int"), sink, 0)
+    S.write_batch(rows, sink, 0)
     # An attempt without a finished job commit, as a crash would leave it.
     os.makedirs(os.path.join(sink, "batch=1", "attempt=0-crashed"))
     got = S.read_sink(spark, sink)
     assert [tuple(r) for r in got.collect()] == [("P1", 1, 0)]
+
+
+def _append(spark, folder, rows):
+    """Land made-up appointment rows as a new file of the stream."""
+    frame = spark.createDataFrame(rows, "patient string, vaccinationpoint string, date timestamp_ntz")
+    frame.coalesce(1).write.mode("append").parquet(os.path.join(folder, "appointments.parquet"))
+
+
+def test_site_counts_restart_after_a_stop_before_the_commit_log(spark, scratch):
+    folder = os.path.join(scratch, f"stop-{uuid.uuid4().hex[:8]}")
+    day1 = dt.datetime(2021, 3, 1, 9)
+    _append(spark, folder, [("A", "S1", day1), ("B", "S1", day1)])
+    S.start_site_daily_doses(spark, folder, f"{folder}/sink", f"{folder}/ck")
+    _append(spark, folder, [("C", "S1", day1), ("A", "S1", day1)])
+    S.start_site_daily_doses(spark, folder, f"{folder}/sink", f"{folder}/ck")
+    # The checkpoint as a stop between writing the sink and the commit log leaves it.
+    stopped = f"{folder}/stopped"
+    last = max(int(n) for n in os.listdir(f"{folder}/ck/commits") if n.isdigit())
+    shutil.copytree(f"{folder}/ck", stopped, ignore=lambda d, names: [
+        n for n in names if d.endswith("commits") and n.strip(".").removesuffix(".crc") == str(last)])
+    _append(spark, folder, [("D", "S1", day1), ("D", "S2", day1)])
+    S.start_site_daily_doses(spark, folder, f"{folder}/sink", stopped)
+    got = {(r.vaccinationpoint, r.doses) for r in S.site_daily_doses_table(spark, f"{folder}/sink").collect()}
+    assert got == {("S1", 4), ("S2", 1)}
+
+
+def test_an_earlier_time_in_a_later_batch_counts(spark, scratch):
+    folder = os.path.join(scratch, f"time-{uuid.uuid4().hex[:8]}")
+    noon, eight = dt.datetime(2021, 3, 1, 12), dt.datetime(2021, 3, 1, 8)
+    for time in (noon, eight, noon):
+        _append(spark, folder, [("A", "S1", time)])
+        S.start_dedup_appointments(spark, folder, f"{folder}/sink", f"{folder}/ck")
+    assert [r.first_time for r in S.distinct_doses(spark, f"{folder}/sink").collect()] == [eight]
+    assert S.read_sink(spark, f"{folder}/sink").count() == 1

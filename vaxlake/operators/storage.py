@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
 
@@ -67,14 +68,14 @@ def is_written(spark: SparkSession, path: str) -> bool:
 
 
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """Path of the newest committed version, or None."""
-    versions = sorted((c for c in list_children(spark, table_path) if c.startswith("v=")),
-                      reverse=True)
-    for v in versions:
+    """Path of the version committed last, whatever its id, or None."""
+    committed = []
+    for v in list_children(spark, table_path):
         candidate = f"{table_path.rstrip('/')}/{v}"
-        if is_committed(spark, candidate):
-            return candidate
-    return None
+        if v.startswith("v=") and is_committed(spark, candidate):
+            fs, marker = _hadoop_path(spark, f"{candidate}/{MARKER}")
+            committed.append((fs.getFileStatus(marker).getModificationTime(), v, candidate))
+    return max(committed)[2] if committed else None
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
@@ -108,8 +109,11 @@ def write_once(df: DataFrame, folder: str, partition_by: str | None = None) -> s
     the files by."""
     spark = df.sparkSession
     done = finished_attempt(spark, folder)
-    if done is not None:
-        return done
+    return done if done is not None else write_attempt(df, folder, partition_by)
+
+
+def write_attempt(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as a new attempt below ``folder`` and return its path."""
     target = f"{folder.rstrip('/')}/attempt={new_version_id()}"
     writer = df.write.mode("errorifexists")
     if partition_by is not None:
@@ -127,6 +131,19 @@ def replace_table(df: DataFrame, table_path: str) -> str:
     return target
 
 
+def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> str:
+    """Write several tables as one new version of ``folder`` and commit them together.
+
+    Each lies in a subfolder of its name; readers see all of them or none.
+    """
+    target = version_path(folder, new_version_id())
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{target}/{name}")
+        spark = df.sparkSession
+    commit(spark, target)
+    return target
+
+
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest committed version of a stored table."""
     latest = latest_version(spark, table_path)
@@ -140,29 +157,36 @@ def insert_new_keys(rows: DataFrame, table_path: str, key: Sequence[str],
     """Merge ``rows`` into an append-only stored table by ``key``.
 
     Only keys not stored yet are appended, once each, so merging the same rows
-    again, in any split or order, adds nothing. The table lives directly in
-    ``table_path``; each append is one Spark job whose files appear together
-    at job commit. With ``partition_by`` = (name, expression of the key
-    columns), the table is partitioned by that column and only the stored
-    partitions the incoming rows touch are read for the comparison. Assumes a
-    single writer at a time.
+    again, in any split or order, adds nothing. Each append is an attempt of its
+    own below ``table_path`` and counts once it has finished, so one that was
+    interrupted leaves no rows. With ``partition_by`` = (name, expression of the
+    key columns), the files are partitioned by that column and only the stored
+    partitions that the incoming rows touch are read for the comparison. Assumes
+    a single writer at a time.
     """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates(list(key))
+    name = partition_by[0] if partition_by is not None else None
     if partition_by is not None:
-        fresh = fresh.withColumn(partition_by[0], partition_by[1])
-    if path_exists(spark, f"{table_path.rstrip('/')}/_SUCCESS"):
-        stored = spark.read.schema(fresh.schema).parquet(table_path)
-        if partition_by is not None:
-            touched = fresh.select(partition_by[0]).distinct()
-            stored = stored.join(touched, partition_by[0], "left_semi")
-        fresh = fresh.join(stored.select(*key), list(key), "left_anti")
-    writer = fresh.write.mode("append")
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by[0])
-    writer.parquet(table_path)
-    # The schema is given, so a table that received no rows yet reads as empty.
-    return spark.read.schema(fresh.schema).parquet(table_path)
+        fresh = fresh.withColumn(*partition_by)
+    stored = appended(spark, table_path, fresh)
+    if name is not None:
+        # As literals the touched partitions prune the scan; a partition column has few values.
+        touched = [r[0] for r in fresh.select(name).distinct().collect()]
+        stored = stored.where(F.col(name).isin(touched))
+    write_attempt(fresh.join(stored.select(*key), list(key), "left_anti"), table_path, name)
+    return appended(spark, table_path, fresh)
+
+
+def appended(spark: SparkSession, table_path: str, like: DataFrame) -> DataFrame:
+    """All finished appends of a table with the columns of ``like``."""
+    paths = [f"{table_path.rstrip('/')}/{c}" for c in list_children(spark, table_path)
+             if c.startswith("attempt=")]
+    paths = [p for p in paths if is_written(spark, p) and has_data_files(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], like.schema)
+    return (spark.read.schema(like.schema).option("basePath", table_path).parquet(*paths)
+            .select(*like.columns))
 
 
 def upsert(rows: DataFrame, table_path: str, key: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -55,27 +55,36 @@ def dose_features(t: RawTables, window_days: int = RISK_WINDOW_DAYS) -> DataFram
 
 
 def risk_pipeline(reg_param: float = 0.01) -> Pipeline:
-    """Logistic regression on age, dose number and one-hot gender and vaccine."""
+    """Logistic regression on age, missing age, dose number and one-hot gender and vaccine."""
     return Pipeline(stages=[
         StringIndexer(inputCols=["gender", "vaccine"], outputCols=["_gender_i", "_vaccine_i"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["_gender_i", "_vaccine_i"],
                       outputCols=["_gender_v", "_vaccine_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["age", "dose_number", "_gender_v", "_vaccine_v"],
+        VectorAssembler(inputCols=["_age", "_age_missing", "dose_number", "_gender_v", "_vaccine_v"],
                         outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                            maxIter=50),
     ])
 
 
-def fit_risk_model(features: DataFrame, reg_param: float = 0.01):
-    """Train the risk pipeline on dose features with a known age."""
-    return risk_pipeline(reg_param).fit(features.where(F.col("age").isNotNull()))
+def with_known_age(features: DataFrame, mean_age: float) -> DataFrame:
+    """Give doses of unknown age the mean age and a flag of their own."""
+    return features.withColumns({
+        "_age": F.coalesce("age", F.lit(mean_age)),
+        "_age_missing": F.col("age").isNull().cast("double")})
 
 
-def score_doses(model, features: DataFrame) -> DataFrame:
+def fit_risk_model(features: DataFrame, reg_param: float = 0.01) -> tuple[PipelineModel, float]:
+    """Train the risk pipeline on all dose features; returns it with the mean age."""
+    mean_age = features.agg(F.avg("age")).first()[0] or 0.0
+    return risk_pipeline(reg_param).fit(with_known_age(features, mean_age)), mean_age
+
+
+def score_doses(model: tuple[PipelineModel, float], features: DataFrame) -> DataFrame:
     """Add ``risk``, the predicted probability of a critical diagnosis."""
-    scored = model.transform(features.fillna({"age": 0.0}))
+    pipeline, mean_age = model
+    scored = pipeline.transform(with_known_age(features, mean_age))
     return scored.select(*features.columns,
                          vector_to_array("probability")[1].alias("risk"))
 
@@ -88,7 +97,7 @@ def adverse_event_risk_model(spark: SparkSession, source,
     t = open_tables(spark, source)
     # Logistic regression caches its own training input while it iterates.
     features = dose_features(t, window_days)
-    if features.where(F.col("age").isNotNull()).limit(1).count() == 0:
+    if features.isEmpty():
         # Nothing to learn from: every dose keeps an unknown risk.
         return features.withColumn("risk", F.lit(None).cast("double"))
     model = fit_risk_model(features)
@@ -109,27 +118,32 @@ def forecast_site_doses(daily: DataFrame, origin: _dt.date, horizon_days: int =
     Each forecast day takes the mean of the site's doses on the same weekday
     over the ``history_weeks`` weeks before ``origin``, counting weekdays with
     no doses as 0. Sites without doses in that period get no forecast.
+    ``reserve_doses`` is the standard deviation of those past days' doses.
     """
     start = origin - _dt.timedelta(weeks=history_weeks)
     recent = daily.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(origin)))
     per_weekday = (recent.groupBy("vaccinationpoint", F.dayofweek("date").alias("dow"))
-                   .agg(F.sum("doses").alias("_sum"))
-                   .withColumn("expected", F.col("_sum") / F.lit(float(history_weeks))))
+                   .agg((F.sum("doses") / float(history_weeks)).alias("expected"),
+                        (F.sum(F.col("doses") * F.col("doses")) / float(history_weeks)).alias("_square"))
+                   .withColumn("spread", F.sqrt(F.greatest(
+                       F.col("_square") - F.col("expected") * F.col("expected"), F.lit(0.0)))))
     last = origin + _dt.timedelta(days=horizon_days - 1)
     grid = (recent.select("vaccinationpoint").distinct()
             .select("vaccinationpoint",
                     F.explode(F.sequence(F.lit(origin), F.lit(last))).alias("date"))
             .withColumn("dow", F.dayofweek("date")))
-    return (grid.join(per_weekday.select("vaccinationpoint", "dow", "expected"),
+    return (grid.join(per_weekday.select("vaccinationpoint", "dow", "expected", "spread"),
                       ["vaccinationpoint", "dow"], "left")
             .select("vaccinationpoint", "date",
-                    F.coalesce("expected", F.lit(0.0)).alias("forecast_doses")))
+                    F.coalesce("expected", F.lit(0.0)).alias("forecast_doses"),
+                    F.coalesce("spread", F.lit(0.0)).alias("reserve_doses")))
 
 
 def dose_demand_forecast(spark: SparkSession, source, horizon_days: int = 28,
                          history_weeks: int = 8, origin: str | None = None) -> DataFrame:
-    """Forecast daily doses per site after the last recorded day, with the
-    batches needed at the site's recent average batch size."""
+    """Forecast daily doses per site after the last recorded day, with a reserve
+    for busier days and the batches that both need at the site's recent average
+    batch size."""
     t = open_tables(spark, source)
     daily = daily_site_doses(t)
     if origin is None:
@@ -137,7 +151,7 @@ def dose_demand_forecast(spark: SparkSession, source, horizon_days: int = 28,
         if last is None:
             return spark.createDataFrame(
                 [], "vaccinationpoint string, date date, forecast_doses double, "
-                    "batch_size double, batches_needed bigint")
+                    "reserve_doses double, batch_size double, batches_needed bigint")
         start = last + _dt.timedelta(days=1)
     else:
         start = _dt.date.fromisoformat(origin)
@@ -150,5 +164,6 @@ def dose_demand_forecast(spark: SparkSession, source, horizon_days: int = 28,
     return (forecast.join(batch_size, "vaccinationpoint", "left")
             .withColumn("batches_needed",
                         F.when(F.col("batch_size") > 0,
-                               F.ceil(F.col("forecast_doses") / F.col("batch_size")))
+                               F.ceil((F.col("forecast_doses") + F.col("reserve_doses"))
+                                      / F.col("batch_size")))
                         .otherwise(F.lit(None)).cast("long")))

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql.types import (
     BooleanType,
     DateType,
+    DoubleType,
     IntegerType,
     StringType,
     StructField,
@@ -55,6 +56,13 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# Logger data that arrives beside the sheets and is not part of the load.
+LOGGER_SCHEMAS: dict[str, StructType] = {
+    "temperature_readings": _struct(("batch", S), ("departuredate", TS), ("readat", TS),
+                                    ("temperature", DoubleType())),
+}
+TABLE_SCHEMAS = RAW_SCHEMAS | LOGGER_SCHEMAS
+
 
 @dataclass(frozen=True)
 class ModelTable:

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from vaxlake.schema import RAW_SCHEMAS
+from vaxlake.schema import TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -78,16 +78,16 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name not in RAW_SCHEMAS:
+            if name not in TABLE_SCHEMAS:
                 raise KeyError(f"unknown raw table {name!r}")
             if self.folder is None:
                 raise KeyError(f"raw table {name!r} was not supplied")
             self._frames[name] = read_raw(self.spark, table_path(self.folder, name),
-                                          RAW_SCHEMAS[name])
+                                          TABLE_SCHEMAS[name])
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_SCHEMAS:
+        if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         return self[name]
 

@@ -8,12 +8,14 @@ survive restarts through a checkpoint folder:
   changed (site, day) counts each micro-batch. No watermark is used, because
   late rows for old days must still count.
 * ``dedup_appointments`` and ``critical_diagnosis_alerts`` use
-  ``foreachBatch``: each micro-batch is processed as a batch job and written
-  once to ``<sink>/batch=<id>/attempt=<n>``. A micro-batch replayed after a
-  failure finds its finished attempt and writes nothing (an unfinished one is
-  ignored), and it only compares against earlier batches, so a restart never
-  writes a row twice. Sink files are partitioned by month, so a micro-batch
-  reads back only the months it touches, not the whole history.
+  ``foreachBatch``: each micro-batch is processed as a batch job and compared
+  with earlier batches only. Sink files are partitioned by month, so a
+  micro-batch reads back only the months it touches, not the whole history.
+
+Every run of a micro-batch writes a new ``<sink>/batch=<id>/attempt=<n>``, and
+readers take one finished attempt of each batch. A batch replayed after a
+failure is thus processed in full, as its state must be committed again, and
+still counts once.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from vaxlake.operators.storage import (
     finished_attempt,
     has_data_files,
     list_children,
-    write_once,
+    write_attempt,
 )
 from vaxlake.schema import RAW_SCHEMAS
 from vaxlake.session import run_dir
@@ -70,13 +72,13 @@ def _batch_folder(sink: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int, by_month_of: str | None = None) -> None:
-    """Write a micro-batch's output once: a replay after a failure finds the
-    finished attempt and writes nothing; an unfinished attempt is ignored.
+    """Write a micro-batch's output as a new attempt, also when it is replayed;
+    readers take one finished attempt per batch.
     With ``by_month_of`` (a date column), files are partitioned by its month so
     later micro-batches read back only the months they touch."""
     if by_month_of is not None:
         df = df.withColumn("month", F.date_format(by_month_of, "yyyy-MM"))
-    write_once(df, _batch_folder(sink, batch_id), "month" if by_month_of else None)
+    write_attempt(df, _batch_folder(sink, batch_id), "month" if by_month_of else None)
 
 
 def _finished_paths(spark: SparkSession, sink: str, before: int | None) -> list[str]:
@@ -114,9 +116,9 @@ def _earlier_in_months(spark: SparkSession, sink: str, batch_id: int, rows: Data
     if not paths:
         return None
     stored = spark.read.option("basePath", sink).parquet(*paths)
-    months = rows.select(F.date_format(date_col, "yyyy-MM").alias("month")).distinct()
-    # A filter on the partition column: only the touched months are read.
-    return stored.join(months, "month", "left_semi").drop("attempt", "month", "batch")
+    months = rows.select(F.date_format(date_col, "yyyy-MM")).distinct().collect()
+    # Literals on the partition column prune the scan to the few months touched.
+    return stored.where(F.col("month").isin([m[0] for m in months])).drop("attempt", "month", "batch")
 
 
 # Output schemas of the three sinks.
@@ -167,7 +169,10 @@ DOSE_KEY = ["patient", "date", "vaccinationpoint"]
 def start_dedup_appointments(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                              files_per_trigger: int | None = None,
                              available_now: bool = True):
-    """Pass each dose (patient, day, site) on once, with its earliest time."""
+    """Pass each dose (patient, day, site) on once, with its earliest time so far.
+
+    Earlier times that arrive later go to a second sink, ``<sink>-earlier``.
+    """
     rows = stream_source(spark, folder, "appointments", files_per_trigger)
 
     def emit_new(batch: DataFrame, batch_id: int) -> None:
@@ -175,6 +180,9 @@ def start_dedup_appointments(spark: SparkSession, folder: str, sink: str, checkp
                  .agg(F.min("date").alias("first_time")))
         seen = _earlier_in_months(spark, sink, batch_id, doses, "date")
         if seen is not None:
+            passed = seen.withColumnRenamed("first_time", "passed")
+            write_batch(doses.join(passed, DOSE_KEY).where("first_time < passed").drop("passed"),
+                        earlier_times(sink), batch_id)
             doses = doses.join(seen.select(*DOSE_KEY), DOSE_KEY, "left_anti")
         write_batch(doses, sink, batch_id, by_month_of="date")
 
@@ -182,14 +190,26 @@ def start_dedup_appointments(spark: SparkSession, folder: str, sink: str, checkp
     return _run(builder, checkpoint, available_now)
 
 
+def earlier_times(sink: str) -> str:
+    """Where earlier times of doses already passed on are kept."""
+    return f"{sink.rstrip('/')}-earlier"
+
+
+def distinct_doses(spark: SparkSession, sink: str) -> DataFrame:
+    """Every dose passed on, with its earliest time over all micro-batches."""
+    columns = [*DOSE_KEY, "first_time"]
+    doses = read_sink(spark, sink, empty_schema=DOSE_SCHEMA).select(*columns)
+    corrections = read_sink(spark, earlier_times(sink), empty_schema=DOSE_SCHEMA).select(*columns)
+    return doses.union(corrections).groupBy(*DOSE_KEY).agg(F.min("first_time").alias("first_time"))
+
+
 def stream_dedup_appointments(spark: SparkSession, source, target: str | None = None
                               ) -> DataFrame:
     """Distinct doses from the appointment stream, each passed on once."""
     folder = open_tables(spark, source).folder
     target = target or run_dir(spark, "dedup_appointments")
     start_dedup_appointments(spark, folder, f"{target}/sink", f"{target}/checkpoint")
-    return read_sink(spark, f"{target}/sink", empty_schema=DOSE_SCHEMA).select(
-        *DOSE_KEY, "first_time")
+    return distinct_doses(spark, f"{target}/sink")
 
 
 # Critical diagnosis alerts ------------------------------------------------
