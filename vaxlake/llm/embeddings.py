@@ -159,7 +159,7 @@ def count_links(members: DataFrame, similarity: float) -> DataFrame:
     holds it whole and no pair is written out.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, least=2 * TILE):
+        for table in whole_groups(batches, "tile", 2 * TILE):
             tile, node, copies, right = (table.column(c).to_numpy(zero_copy_only=False)
                                          for c in ("tile", "node", "copies", "right"))
             points = unit(matrix(table.column("vector"), np.float64))
