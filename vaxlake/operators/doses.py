@@ -23,6 +23,11 @@ def doses(t: RawTables) -> DataFrame:
     return a.select("patient", day("date").alias("date"), "vaccinationpoint").distinct()
 
 
+def site_day_doses(t: RawTables) -> DataFrame:
+    """(date, vaccinationpoint, doses): distinct patients per day and site."""
+    return doses(t).groupBy("date", "vaccinationpoint").agg(F.count(F.lit(1)).alias("doses"))
+
+
 def event_days(t: RawTables) -> DataFrame:
     """Distinct (date, vaccinationpoint, batch) of vaccination events."""
     e = t.vaccination_events

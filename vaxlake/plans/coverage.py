@@ -219,8 +219,10 @@ def mixed_vaccine_courses(spark: SparkSession, source) -> DataFrame:
 def daily_doses_by_vaccine(spark: SparkSession, source) -> DataFrame:
     """Doses per day and vaccine id, with the running total per vaccine."""
     t = open_tables(spark, source)
-    per_day = (D.dose_records(t).select("vaccine", "date", "patient", "vaccinationpoint")
-               .distinct().groupBy("vaccine", "date").agg(F.count(F.lit(1)).alias("doses")))
+    # A dose counts once per vaccine, so its site and day stand for all its events.
+    events = D.event_vaccines(t).select("vaccine", "date", "vaccinationpoint").distinct()
+    per_day = (events.join(D.site_day_doses(t), ["date", "vaccinationpoint"])
+               .groupBy("vaccine", "date").agg(F.sum("doses").alias("doses")))
     w = Window.partitionBy("vaccine").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return per_day.withColumn("cumulative", F.sum("doses").over(w))
 
@@ -237,9 +239,10 @@ def doses_by_city_week(spark: SparkSession, source) -> DataFrame:
     t = open_tables(spark, source)
     sites = t.sites.select(F.col("name").alias("vaccinationpoint"),
                            city_of("address").alias("city"))
-    return (D.doses(t).join(sites, "vaccinationpoint")
-            .groupBy("city", week_start("date").alias("week"))
-            .agg(F.count(F.lit(1)).alias("doses")))
+    per_week = (D.site_day_doses(t).groupBy("vaccinationpoint", week_start("date").alias("week"))
+                .agg(F.sum("doses").alias("doses")))
+    return (per_week.join(sites, "vaccinationpoint").groupBy("city", "week")
+            .agg(F.sum("doses").alias("doses")))
 
 
 def same_day_multi_site_doses(spark: SparkSession, source) -> DataFrame:

@@ -111,10 +111,9 @@ def events_without_appointments(spark: SparkSession, source) -> DataFrame:
 def batch_utilization(spark: SparkSession, source) -> DataFrame:
     """Doses given from each batch against its amount, flagging overuse."""
     t = open_tables(spark, source)
-    # A dose record is unique per (dose, batch), so a row count is the number
-    # of distinct doses of the batch.
-    used = D.dose_records(t).groupBy(F.col("batch").alias("id")).agg(
-        F.count(F.lit(1)).alias("doses"))
+    # Every dose of an event's day and site is a dose of its batch.
+    used = (D.event_vaccines(t).join(D.site_day_doses(t), ["date", "vaccinationpoint"])
+            .groupBy(F.col("batch").alias("id")).agg(F.sum("doses").alias("doses")))
     b = t.batches.select("id", "amount").join(used, "id", "left")
     doses = F.coalesce(F.col("doses"), F.lit(0)).cast("long")
     return b.select("id", "amount", doses.alias("doses"),
@@ -123,11 +122,17 @@ def batch_utilization(spark: SparkSession, source) -> DataFrame:
                     .alias("overused"))
 
 
+def dose_expiries(t: RawTables) -> DataFrame:
+    """Dose records with their batch's expiry day, which the events bring along."""
+    expiry = t.batches.select(F.col("id").alias("batch"), day("expirydate").alias("expirydate"))
+    events = D.event_vaccines(t).join(expiry, "batch")
+    return D.doses(t).join(events, ["date", "vaccinationpoint"])
+
+
 def expired_batch_doses(spark: SparkSession, source) -> DataFrame:
     """Dose records given after their batch's expiry day."""
     t = open_tables(spark, source)
-    expiry = t.batches.select(F.col("id").alias("batch"), day("expirydate").alias("expirydate"))
-    return (D.dose_records(t).join(expiry, "batch")
+    return (dose_expiries(t)
             .where(F.col("date") > F.col("expirydate"))
             .select("patient", "date", "vaccinationpoint", "batch", "expirydate",
                     F.datediff("date", "expirydate").alias("days_past_expiry")))
@@ -142,10 +147,8 @@ def batch_shelf_life_at_dose(spark: SparkSession, source, soon_days: int = 30) -
     expiry. Stock rotation aims to keep the first two counts low.
     """
     t = open_tables(spark, source)
-    expiry = t.batches.select(F.col("id").alias("batch"), day("expirydate").alias("expiry"))
-    left = (D.dose_records(t).join(expiry, "batch")
-            .select("vaccine", "vaccinationpoint",
-                    F.datediff("expiry", "date").alias("days_left")))
+    left = dose_expiries(t).select("vaccine", "vaccinationpoint",
+                                   F.datediff("expirydate", "date").alias("days_left"))
     return left.groupBy("vaccine", "vaccinationpoint").agg(
         F.count(F.lit(1)).alias("doses"),
         F.min("days_left").alias("min_days_left"),
