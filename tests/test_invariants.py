@@ -78,4 +78,4 @@ def test_vaccine_rename_leaves_no_old_id(spark, scratch, folder):
     assert _written(spark, target, "batches").where("vaccine = 'V01'").count() == 0
     assert _written(spark, target, "batches").where("vaccine = 'V10'").count() == \
         RawTables(spark, folder).batches.where("vaccine = 'V01'").count()
-    assert glob.glob(os.path.join(target, "batches", "v=*", "_COMMITTED"))
+    assert glob.glob(os.path.join(target, "v=*", "_COMMITTED"))
