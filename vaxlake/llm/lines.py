@@ -9,6 +9,7 @@ filed together are compared by banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,18 @@ def filings(line: str, edits: int = EDITS, within: int = 0) -> set[tuple[int, in
     return {(k, *v) for k, v in found.items()}
 
 
+def parities(lines: list[str]) -> np.ndarray:
+    """A 64-bit word per line: for each class of characters, whether their number is odd.
+
+    An edit changes at most two bits, so lines whose words differ in more than
+    two bits per edit need no comparison.
+    """
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4") % 64
+    row = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
+    odd = np.bincount(row * 64 + codes, minlength=64 * len(lines)) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(-1, 64), axis=1).view(np.uint64).ravel()
+
+
 def within_edits(a: list[str], b: list[str], edits: int) -> np.ndarray:
     """For each pair of lines, whether at most ``edits`` edits turn one into the other.
 
@@ -136,15 +149,23 @@ def _distinct_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[d
         yield new
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filings under keys that hold at least two different lines."""
-    for table in whole_groups(batches):
-        bucket, line = (table.column(c).to_numpy() for c in ("bucket", "line"))
-        new = np.append(True, (bucket[1:] != bucket[:-1]) | (line[1:] != line[:-1]))
-        bucket, line = bucket[new], line[new]
-        same = bucket[1:] == bucket[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        yield pa.record_batch({"bucket": bucket[shared], "line": line[shared]})
+def alike(bucket: np.ndarray, word: np.ndarray, bits: int, most: int = 64) -> np.ndarray:
+    """Rows with another row of their bucket whose word differs in few enough bits.
+
+    Buckets of more than ``most`` rows are kept whole.
+    """
+    found = np.zeros(len(bucket), bool)
+    for step in range(1, most + 1):
+        same = bucket[step:] == bucket[:-step]
+        if not same.any():
+            break
+        if step < most:
+            same &= np.bitwise_count(word[step:] ^ word[:-step]) <= bits
+            found[step:] |= same
+            found[:-step] |= same
+        else:
+            found |= np.isin(bucket, bucket[step:][same])
+    return found
 
 
 def near_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST,
@@ -152,9 +173,20 @@ def near_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST,
     """Pairs (a, b), a < b, of keys of different lines within ``edits`` edits."""
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _distinct_lines(batches, least):
-            rows = [(k, key) for key, line in lines.items() for k, _, _ in filings(line, edits)]
-            both = np.array(rows, np.int64).reshape(-1, 2)
-            yield pa.record_batch({"bucket": both[:, 0], "line": both[:, 1]})
+            filed = [[k for k, _, _ in filings(line, edits)] for line in lines.values()]
+            n = list(map(len, filed))
+            yield pa.record_batch({
+                "bucket": np.fromiter(chain.from_iterable(filed), np.int64, sum(n)),
+                "line": np.repeat(np.fromiter(lines, np.int64, len(lines)), n),
+                "word": np.repeat(parities(list(lines.values())).view(np.int64), n)})
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            bucket, line, word = (c.to_numpy() for c in table.columns)
+            new = np.append(True, (bucket[1:] != bucket[:-1]) | (line[1:] != line[:-1]))
+            bucket, line, word = bucket[new], line[new], word[new]
+            keep = alike(bucket, word.view(np.uint64), 2 * edits)
+            yield pa.record_batch({"bucket": bucket[keep], "line": line[keep]})
 
     def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _distinct_lines(batches, least):
@@ -176,7 +208,7 @@ def near_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST,
         for table in whole_groups(batches, least=5000):
             bucket, line = (table.column(c).to_numpy() for c in ("bucket", "line"))
             text = table.column("text").to_pylist()
-            size = np.array([len(t) for t in text])
+            size, word = np.array([len(t) for t in text]), parities(text)
             end = np.searchsorted(bucket, bucket, "right")
             row = 0
             while row < len(line):
@@ -187,7 +219,8 @@ def near_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST,
                 a = np.repeat(np.arange(row, stop), n)
                 b = a + 1 + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 row = stop
-                fit = (np.abs(size[a] - size[b]) <= edits) & (line[a] != line[b])
+                fit = ((np.abs(size[a] - size[b]) <= edits) & (line[a] != line[b])
+                       & (np.bitwise_count(word[a] ^ word[b]) <= 2 * edits))
                 a, b = a[fit], b[fit]
                 step = max(1, (1 << 24) // int(size.max() + 1))
                 for at in range(0, len(a), step):
@@ -197,8 +230,8 @@ def near_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST,
                     yield pa.record_batch({"a": np.minimum(x, y), "b": np.maximum(x, y)})
 
     texts = _texts(documents)
-    filed = (texts.mapInArrow(file, "bucket long, line long").repartition("bucket")
-             .sortWithinPartitions("bucket", "line").mapInArrow(_shared, "bucket long, line long"))
+    filed = (texts.mapInArrow(file, "bucket long, line long, word long").repartition("bucket")
+             .sortWithinPartitions("bucket", "line").mapInArrow(shared, "bucket long, line long"))
     filed = stored(filed, "lines")
     wanted = stored(filed.select("line").distinct(), "lines")
     kept = texts.mapInArrow(lines_of, "line long, text string").join(wanted, "line").dropDuplicates(["line"])
