@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaxlake.llm.common import blocks, hash_share, read
+from vaxlake.llm.common import blocks, hash_share, read, stored
 
 BUCKETS = 1 << 17
 SAMPLE_TOXIC = 1500
@@ -91,7 +91,8 @@ def fit(bags: list[tuple[int, bytes, bytes]], dim: int = 8, epochs: int = 15,
     With two classes the loss depends on the softmax weights only through their
     difference ``w``, so each step needs one product with the bags and one with
     their transpose, whatever the dimension. Subwords of fewer than ``least``
-    texts say nothing about other texts and keep a zero vector.
+    texts say nothing about other texts and keep a zero vector. ``bags`` is
+    emptied on the way, to free its memory.
     """
     rng = np.random.default_rng(seed)
     y = np.array([t for t, _, _ in bags], float)
@@ -99,13 +100,19 @@ def fit(bags: list[tuple[int, bytes, bytes]], dim: int = 8, epochs: int = 15,
         return ToxicityModel(np.zeros(BUCKETS), 5.0 if len(y) and y[0] else -5.0)
     cells = [np.frombuffer(c, "<i4") for _, c, _ in bags]
     shares = [np.frombuffer(s, "<f2") for _, _, s in bags]
-    used = np.flatnonzero(np.bincount(np.concatenate(cells), minlength=BUCKETS) >= least)
+    texts = np.zeros(BUCKETS, "i4")
+    for c in cells:
+        texts[c] += 1
+    used = np.flatnonzero(texts >= least)
     place = np.full(BUCKETS, -1, "i4")
     place[used] = np.arange(len(used), dtype="i4")
     shares = [s[place[c] >= 0] for c, s in zip(cells, shares)]
     cells = [p[p >= 0] for p in (place[c] for c in cells)]
+    bags.clear()
     params = [rng.normal(0, 0.1, (len(used), dim)).astype("f4"), rng.normal(0, 0.5, dim), np.zeros(1)]
     first, second = ([np.zeros_like(p) for p in params] for _ in range(2))
+    # Small samples get smaller batches, so that an epoch still has a dozen steps.
+    batch = min(batch, max(16, len(y) // 12))
     step = 0
     for epoch in range(epochs):
         order = rng.permutation(len(y))
@@ -148,8 +155,9 @@ def train(documents: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC,
     # At most toxic + clean ids, so the sample is small enough to broadcast.
     texts = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
              .select("doc_id", "toxic", "text"))
-    bags = texts.mapInArrow(_bags, "toxic int, cells binary, shares binary").collect()
-    return fit(sorted(tuple(map(lambda v: bytes(v) if isinstance(v, bytearray) else v, r)) for r in bags))
+    bags = stored(texts.mapInArrow(_bags, "toxic int, cells binary, shares binary"), "toxicity")
+    # One partition at a time, so that the driver's JVM never holds the whole sample.
+    return fit(sorted((r[0], bytes(r[1]), bytes(r[2])) for r in bags.toLocalIterator()))
 
 
 def with_score(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
