@@ -11,7 +11,9 @@ order are the intervals of suffixes that share 100 bytes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +54,14 @@ def slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def fragments(data: np.ndarray, ends: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(first window, last window, anchor hash) of the fragments in joined texts.
+    """(first window, last window, anchor, anchor hash) of the fragments in joined texts.
 
     ``ends`` are the ends of the texts. Anchors in a ``hot`` slot are taken only
     where a window has no other, so that no task gets the surroundings of a
     phrase that is everywhere.
     """
     if len(data) < PASSAGE:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     hashes = gram_hashes(data)
     rank = hashes >> np.uint64(1)
     if len(hot):
@@ -80,7 +82,7 @@ def fragments(data: np.ndarray, ends: np.ndarray, hot: np.ndarray) -> tuple[np.n
     new = np.append(True, (np.diff(anchor) != 0) | (np.diff(start) != 1))[:len(start)]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start))[:len(first)] - 1
-    return start[first], start[last], hashes[anchor[first]]
+    return start[first], start[last], anchor[first], hashes[anchor[first]]
 
 
 def buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -167,18 +169,33 @@ def shared_prefixes(strings: list[bytes], length: int = PASSAGE, shard: int = SH
     return string, merged - start[string], interval
 
 
+def overlapping(content: list[bytes], anchor: list[int]) -> np.ndarray:
+    """Which of the distinct fragments may share a window with another one.
+
+    A window holds its anchor and 80 more bytes. For one of eight ways to divide
+    70 bytes between both sides of the anchor, it holds all of that part, so
+    fragments that share none of these parts share no window.
+    """
+    room = PASSAGE - ANCHOR - 10
+    parts = [{(left, text[at - left:at + ANCHOR + room - left]) for left in range(0, room + 1, 10)
+              if at >= left and at + ANCHOR + room - left <= len(text)} for text, at in zip(content, anchor)]
+    seen = Counter(chain.from_iterable(parts))
+    return np.array([any(seen[p] > 1 for p in each) for each in parts], bool)
+
+
 def repeated_spans(doc: np.ndarray, start: np.ndarray, content: list[bytes], anchor: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(doc, from, to) of the bytes in fragments that also occur earlier."""
+    """(doc, from, to) of the bytes in fragments that also occur earlier.
+
+    ``anchor`` is the place of each fragment's anchor in its content.
+    """
     order = np.lexsort((start, doc))
     first: dict[bytes, int] = {}
     spans = []
     for i in order.tolist():
         if first.setdefault(content[i], i) != i:  # every window of a copy starts earlier
             spans.append((doc[i], start[i], start[i] + len(content[i])))
-    # Only fragments with the same anchor can share a window.
-    rows = np.array(list(first.values()))
-    _, at, n = np.unique(anchor[rows], return_inverse=True, return_counts=True)
-    rows = rows[n[at] > 1]
+    rows = np.array(list(first.values()), np.int64)
+    rows = rows[overlapping(list(first), anchor[rows].tolist())]
     if len(rows):
         string, offset, interval = shared_prefixes([content[i] for i in rows])
         length = np.array([len(content[i]) for i in rows])
@@ -200,7 +217,7 @@ def anchor_slots(texts: DataFrame, hot: Broadcast) -> DataFrame:
     """(slot, n): how many fragments have an anchor in each hash slot."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, ends, _, _ in buffers(batches):
-            slot, n = np.unique(slots(fragments(data, ends, hot.value)[2].astype(np.uint64)), return_counts=True)
+            slot, n = np.unique(slots(fragments(data, ends, hot.value)[3].astype(np.uint64)), return_counts=True)
             yield pa.record_batch({"slot": slot.astype(np.int32), "n": n.astype(np.int32)})
 
     return texts.mapInArrow(count, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n"))
@@ -238,25 +255,25 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, ends, doc, offset in buffers(batches):
-            first, last, anchor = fragments(data, ends, hot.value)
+            first, last, at, anchor = fragments(data, ends, hot.value)
             slot = slots(anchor.astype(np.uint64))
             keep = np.flatnonzero(shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
-            first, last, anchor = first[keep], last[keep], anchor[keep]
+            first, last, at, anchor = first[keep], last[keep], at[keep], anchor[keep]
             text = np.searchsorted(ends, first, "right")
             begins = np.append(0, ends[:-1])
             whole = data.tobytes()
             yield pa.record_batch({
                 "bucket": anchor.astype(np.uint64).view(np.int64), "doc_id": doc[text],
-                "start": first - begins[text] + offset[text],
+                "start": first - begins[text] + offset[text], "anchor": at - first,
                 "content": pa.array([whole[a:b + PASSAGE] for a, b in zip(first.tolist(), last.tolist())], pa.binary())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, least=50_000):
-            bucket, doc, start = (table.column(c).to_numpy() for c in ("bucket", "doc_id", "start"))
-            a, b, c = repeated_spans(doc, start, table.column("content").to_pylist(), bucket)
+            doc, start, anchor = (table.column(c).to_numpy() for c in ("doc_id", "start", "anchor"))
+            a, b, c = repeated_spans(doc, start, table.column("content").to_pylist(), anchor)
             yield pa.record_batch({"doc_id": a, "start": b, "end": c})
 
-    dealt = texts.mapInArrow(deal, "bucket long, doc_id long, start long, content binary")
+    dealt = texts.mapInArrow(deal, "bucket long, doc_id long, start long, anchor long, content binary")
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         search, "doc_id long, start long, end long")
 
