@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,6 +255,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     shared = context.broadcast(table.ravel())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Where this task's first copy of a fragment lies. Later copies are repeats as a
+        # whole, so only their places are sent on, without the bytes.
+        sent: dict[bytes, tuple[int, int]] = {}
         for data, ends, doc, offset in buffers(batches):
             first, last, at, anchor = fragments(data, ends, hot.value)
             slot = slots(anchor.astype(np.uint64))
@@ -262,18 +266,33 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             text = np.searchsorted(ends, first, "right")
             begins = np.append(0, ends[:-1])
             whole = data.tobytes()
+            start = first - begins[text] + offset[text]
+            content: list[bytes | None] = []
+            for a, b, place in zip(first.tolist(), last.tolist(), zip(doc[text].tolist(), start.tolist())):
+                part = whole[a:b + PASSAGE]
+                key = xxhash.xxh3_128_digest(part)
+                if sent.get(key, place) < place:
+                    content.append(None)
+                else:
+                    sent[key] = place
+                    content.append(part)
+            if len(sent) > 1_000_000:  # copies of forgotten fragments are sent whole again
+                sent.clear()
             yield pa.record_batch({
-                "bucket": anchor.astype(np.uint64).view(np.int64), "doc_id": doc[text],
-                "start": first - begins[text] + offset[text], "anchor": at - first,
-                "content": pa.array([whole[a:b + PASSAGE] for a, b in zip(first.tolist(), last.tolist())], pa.binary())})
+                "bucket": anchor.astype(np.uint64).view(np.int64), "doc_id": doc[text], "start": start,
+                "length": last - first + PASSAGE, "anchor": at - first, "content": pa.array(content, pa.binary())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, least=50_000):
+            known = table.filter(table.column("content").is_null())
+            doc, start, length = (known.column(c).to_numpy() for c in ("doc_id", "start", "length"))
+            yield pa.record_batch({"doc_id": doc, "start": start, "end": start + length})
+            table = table.filter(table.column("content").is_valid())
             doc, start, anchor = (table.column(c).to_numpy() for c in ("doc_id", "start", "anchor"))
             a, b, c = repeated_spans(doc, start, table.column("content").to_pylist(), anchor)
             yield pa.record_batch({"doc_id": a, "start": b, "end": c})
 
-    dealt = texts.mapInArrow(deal, "bucket long, doc_id long, start long, anchor long, content binary")
+    dealt = texts.mapInArrow(deal, "bucket long, doc_id long, start long, length long, anchor long, content binary")
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         search, "doc_id long, start long, end long")
 
