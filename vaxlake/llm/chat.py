@@ -14,10 +14,9 @@ is therefore cut into segments that are solved apart and joined afterwards.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -133,22 +132,31 @@ def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "cost": pa.array(cost, pa.list_(pa.float64()))})
 
 
-def _join_segments(segments: pd.DataFrame) -> pd.DataFrame:
-    """Choose the roles open between the segments of one conversation."""
-    segments = segments.sort_values("part")
+def open_roles(matrices: list[list[float]]) -> list[int]:
+    """The roles open before the first segment of a conversation and after each one."""
     costs, back = np.array([0, np.inf, np.inf, np.inf]), []
-    for matrix in segments["cost"]:
+    for matrix in matrices:
         ways = costs[:, None] + np.asarray(matrix, float).reshape(4, 4)
         back.append(ways.argmin(0))
         costs = ways.min(0)
-    state = int((costs + FINISH).argmin())
-    states = [state]
+    states = [int((costs + FINISH).argmin())]
     for step in reversed(back):
         states.append(int(step[states[-1]]))
-    states = states[::-1]
-    last = np.arange(len(segments)) == len(segments) - 1
-    return pd.DataFrame({"conv_id": segments["conv_id"].astype("Int64"), "part": segments["part"],
-                         "before": states[:-1], "after": states[1:], "last": last})
+    return states[::-1]
+
+
+def _join_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in whole_groups(batches):
+        conv, part, cost = (table.column(c).to_pylist() for c in ("conv_id", "part", "cost"))
+        before, after, last = [], [], []
+        for _, rows in groupby(range(len(conv)), conv.__getitem__):
+            states = open_roles([cost[i] for i in rows])
+            before += states[:-1]
+            after += states[1:]
+            last += [False] * (len(states) - 2) + [True]
+        yield pa.record_batch({"conv_id": pa.array(conv, pa.int64()), "part": pa.array(part, pa.int32()),
+                               "before": pa.array(before, pa.int32()), "after": pa.array(after, pa.int32()),
+                               "last": pa.array(last, pa.bool_())})
 
 
 def _render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +200,9 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     light = placed.select(bucket, "conv_id", "part", "place", "role").repartition("bucket").sortWithinPartitions(*keys)
     costs = stored(light.mapInArrow(_matrices, "conv_id long, part int, cost array<double>"), "chat")
     # A conversation has at most one segment per range.
-    ends = stored(costs.groupBy("conv_id").applyInPandas(
+    chains = (costs.withColumn("bucket", F.xxhash64("conv_id")).repartition("bucket")
+              .sortWithinPartitions("bucket", "conv_id", "part"))
+    ends = stored(chains.mapInArrow(
         _join_segments, "conv_id long, part int, before int, after int, last boolean"), "chat")
     ends = ends.select(F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), "before", "after", "last")
     solved = placed.join(ends, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("part") == F.col("_part")))
