@@ -99,7 +99,16 @@ def test_only_the_first_of_like_lines_stays(spark):
     a, b = "This line is long enough to be compared.", "Another line that is long enough as well."
     docs = documents(spark, [f"{a}\nshort\n{b}", f"short\n{a[:-1]}!\nOwn words of the second document here.", f"{a}\n{a}"])
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
-    assert got == {0: f"{a}\nshort\n{b}", 1: "short\nOwn words of the second document here.", 2: ""}
+    assert got == {0: f"{a}\nshort\n{b}", 1: "Own words of the second document here.", 2: ""}
+
+
+def test_short_lines_match_exact_copies_only(spark):
+    docs = documents(spark, ["Share this\n\nPage 1\nx", "Page 2\n\nShare this\nx", "Share this"])
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {0: "Share this\n\nPage 1\nx", 1: "Page 2\n", 2: ""}
+    rows = {r.line: (r.doc_id, r.line_no, r.n_rows, r.n_links) for r in lines.line_classes(docs)[1].collect()}
+    assert rows == {lines.line_key(k): v for k, v in {
+        "Share this": (0, 0, 3, 0), "Page 1": (0, 2, 1, 0), "x": (0, 3, 2, 0), "Page 2": (1, 0, 1, 0)}.items()}
 
 
 # SimHash

@@ -3,7 +3,8 @@
 A line is cut into one segment more than the edits allowed, so a near copy keeps
 at least one segment unchanged. Each line is filed under its own segments and
 under the substrings that could be a segment of a line of similar length; lines
-filed together are compared by banded bit-parallel edit distance.
+filed together are compared by banded bit-parallel edit distance. In lines of a few
+words two edits can make another statement, so those only match exact copies.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from vaxlake.llm.common import blocks, components, read, stored, whole_groups
 
 EDITS = 2
-LEAST = 30
+LEAST = 30  # characters from which edits are allowed
 BUCKET_ROWS = 2000
 PAIRS = 1 << 16
 
@@ -118,13 +119,13 @@ def within_edits(a: list[str], b: list[str], edits: int) -> np.ndarray:
     return result
 
 
-def occurrences(documents: DataFrame, least: int = LEAST) -> DataFrame:
-    """(line, doc_id, line_no) of every line of at least ``least`` characters."""
+def occurrences(documents: DataFrame) -> DataFrame:
+    """(line, doc_id, line_no) of every line that is not empty."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             rows = [(line_key(x), doc, i)
                     for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                    for i, x in enumerate((text or "").split("\n")) if len(x) >= least]
+                    for i, x in enumerate((text or "").split("\n")) if x]
             line, doc, no = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch({"line": pa.array(line, pa.int64()), "doc_id": pa.array(doc, pa.int64()),
                                    "line_no": pa.array(no, pa.int32())})
@@ -170,7 +171,10 @@ def alike(bucket: np.ndarray, word: np.ndarray, bits: int, most: int = 64) -> np
 
 def near_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST,
                bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Pairs (a, b), a < b, of keys of different lines within ``edits`` edits."""
+    """Pairs (a, b), a < b, of keys of different lines within ``edits`` edits.
+
+    Both lines have at least ``least`` characters.
+    """
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _distinct_lines(batches, least):
             filed = [[k for k, _, _ in filings(line, edits)] for line in lines.values()]
@@ -261,9 +265,10 @@ def line_classes(documents: DataFrame, edits: int = EDITS, least: int = LEAST) -
     The second frame has line, doc_id and line_no of its first occurrence,
     n_rows (occurrences), n_links (other lines within ``edits``), and
     class_doc_id and class_line_no, the first occurrence of any line that is
-    linked with it directly or through others.
+    linked with it directly or through others. Lines of fewer than ``least``
+    characters have no links.
     """
-    all_lines = stored(occurrences(documents, least), "lines")
+    all_lines = stored(occurrences(documents), "lines")
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
     each = stored(all_lines.groupBy("line").agg(first, F.count("*").alias("n_rows")), "lines")
     pairs = near_lines(documents, edits, least)
@@ -286,8 +291,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST) -> DataFrame:
     """Keep only the first line of each class; all rows and columns stay.
 
-    Shorter lines stay, as do all lines of rows without doc_id. Rows that
-    repeat a doc_id lose the same line numbers.
+    Lines of fewer than ``least`` characters go only as exact copies. Empty lines
+    stay, as do all lines of rows without doc_id. Rows that repeat a doc_id lose
+    the same line numbers.
     """
     all_lines, classes = line_classes(documents.where("doc_id is not null"), edits, least)
     kept = stored(classes.select("line", "class_doc_id", "class_line_no"), "lines")
