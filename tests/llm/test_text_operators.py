@@ -159,6 +159,35 @@ def test_changed_questions_are_found_and_inconsistent_ones_are_not(spark):
     assert kept == set(range(6)) - set(runs)
 
 
+def found_in(item: str, text: str) -> tuple[int, int, int]:
+    """Words, changed values and first word of the item's passage in a text."""
+    make = decontaminate.Templates()
+    return decontaminate.Questions([1], *([x] for x in make(item))).find(*make(text)).get(0, (0, 0, 0))
+
+
+def test_copies_full_of_numbers_are_found():
+    # The questions are made up for the test.
+    item = ("Find the median of the following list of test scores and explain your answer: "
+            "71 84 92 65 77 88 93 54 61 79 85 90 68 73 97 82")
+    assert found_in(item, "Some words first. " + item + " And more.")[:2] == (30, 0)
+    other = " ".join(str(int(x) + 100) if x.isdigit() else x for x in item.split())
+    words, changed, _ = found_in(item, other)
+    assert words == 28 and changed == 14
+    numbers = "Scores " + " ".join(str(n) for n in range(100, 116))
+    assert found_in(item, numbers) == (0, 0, 0)
+    units = "Anna lives in Rome, Boris in Oslo, Carla in Bonn, Dora in Kyiv, Emil in Bern, Fred in Riga"
+    assert found_in(units, "It says: " + units)[0] >= 13
+
+
+def test_longest_plain_stretch_equals_brute_force():
+    rng = random.Random(10)
+    for _ in range(300):
+        level = np.cumsum([0, *(rng.choice([1, -1]) for _ in range(rng.randint(0, 25)))])
+        a, b = decontaminate.mostly_plain(level)
+        assert level[b] >= level[a]
+        assert b - a == max(j - i for j in range(len(level)) for i in range(j + 1) if level[j] >= level[i])
+
+
 # Packing
 
 

@@ -78,6 +78,18 @@ def windows(codes: np.ndarray, size: int = WINDOW) -> np.ndarray:
     return total
 
 
+def bare(token: str) -> str:
+    """The token's word or number in lower case, without the sentence end before it."""
+    return re.sub(r"^\W+", "", token).lower()
+
+
+def mostly_plain(level: np.ndarray) -> tuple[int, int]:
+    """Start and end of the longest stretch over which ``level`` does not fall."""
+    first = np.searchsorted(-np.minimum.accumulate(level), -level)
+    end = int(np.argmax(np.arange(len(level)) - first))
+    return int(first[end]), end
+
+
 @dataclass
 class Questions:
     """Benchmark items as templates, with their windows in hash order."""
@@ -127,26 +139,33 @@ class Questions:
 
     def consistent(self, item: int, place: int, tokens: list[str], codes: np.ndarray,
                    at: int, words: int) -> tuple[int, int, int]:
-        """The longest part of a passage whose values correspond one to one.
+        """The longest part of a passage that is a copy, or one with changed values.
 
-        At least half of its words, and ``WINDOW`` of them, must be ordinary.
+        A copy has the question's own values throughout. Otherwise values must
+        correspond one to one, and at least half of the part's words, and
+        ``WINDOW`` of them, must be ordinary.
         """
-        best = (0, 0, 0)
-        start, ordinary = 0, np.append(0, np.cumsum(codes[at:at + words] > 3))
+        part = codes[at:at + words]
+        slots = np.flatnonzero(part <= 3).tolist()
+        values = {k: (bare(self.tokens[item][place + k]), bare(tokens[at + k])) for k in slots}
+        differ = [k for k in slots if values[k][0] != values[k][1]]
+        best = max((b - a, 0, at + a) for a, b in zip([0, *(k + 1 for k in differ)], [*differ, words]))
+        # Without a number before it, a unit is a word like others, such as "in".
+        plain = (part > 3) | ((part == UNIT) & np.append(True, part[:-1] != NUMBER))
+        level = np.append(0, np.cumsum(np.where(plain, 1, -1)))
+        start = 0
         there: dict[str, tuple[str, int]] = {}
         back: dict[str, tuple[str, int]] = {}
-        slots = [*np.flatnonzero(codes[at:at + words] <= 3).tolist(), words]
-        for k in slots:
+        for k in [*slots, words]:
+            clash = []
             if k < words:
-                ours, theirs = self.tokens[item][place + k], tokens[at + k]
+                ours, theirs = values[k]
                 clash = [s for table, x, y in ((there, ours, theirs), (back, theirs, ours))
                          for v, s in [table.get(x, (y, -1))] if v != y and s >= start]
             if k == words or clash:
-                plain = int(ordinary[k] - ordinary[start])
-                if 2 * plain >= k - start and plain >= min(WINDOW, len(self.codes[item])):
-                    changed = sum(self.tokens[item][place + s] != tokens[at + s]
-                                  for s in slots if start <= s < k)
-                    best = max(best, (k - start, changed, at + start))
+                a, b = (start + x for x in mostly_plain(level[start:k + 1]))
+                if np.count_nonzero(plain[a:b]) >= min(WINDOW, len(self.codes[item])):
+                    best = max(best, (b - a, sum(a <= s < b for s in differ), at + a))
                 if k < words:
                     start = max(clash) + 1
             if k < words:
