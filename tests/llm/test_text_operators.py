@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -69,6 +70,22 @@ def test_licences_equal_brute_force(spark):
     assert got == want and len(want) >= 2 * len(licenses.TEMPLATES)
 
 
+def test_wrapped_notices_and_licence_files_are_found(spark):
+    rng = random.Random(11)
+    notices = [(name, text) for name, text in licenses.TEMPLATES if 30 < len(text.split()) < 400]
+    texts = []
+    for _, text in notices:
+        wrapped = "\n".join(f"# {x}" for x in textwrap.wrap(text, 76))
+        texts.append(f"{prose(rng, 60)}\n{wrapped}\n\n{prose(rng, 60)}")
+    texts.append("Copyright (c) 2020 A. Nobody\n\n" + textwrap.fill(dict(licenses.TEMPLATES)["MIT"], 70))
+    found = defaultdict(list)
+    for r in licenses.license_notices(documents(spark, texts)).where("n_lines > 1").collect():
+        found[r.doc_id].append((r.line_no, r.n_lines, r.license))
+    for doc, (name, text) in enumerate(notices):
+        assert found[doc] == [(6, len(textwrap.wrap(text, 76)), name)]
+    assert {name for _, _, name in found[len(notices)]} == {"MIT"}
+
+
 # Line dedup
 
 
