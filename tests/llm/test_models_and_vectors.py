@@ -103,6 +103,31 @@ def test_scores_equal_brute_force_and_beat_single_words(spark):
     assert sum(r.score for r in held) > 0.7 * sum(r.base_score for r in held)
 
 
+def test_scores_back_off_order_by_order(spark):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choice("abcdef") for _ in range(rng.randint(0, 12))) for _ in range(60)] + ["a new b a"]
+    got = {r.doc_id: r.score for r in katz.score_texts(documents(spark, texts), F.col("doc_id") % 4 == 0).collect()}
+    tokens = [["", "", *t.split(), ""] for t in texts]
+    counts = [Counter(tuple(t[i - n:i + 1]) for d, t in enumerate(tokens) if d % 4 for i in range(2, len(t)))
+              for n in range(3)]
+    factors = [[1.0, *katz.discounts(Counter(c.values()))] for c in counts]
+
+    def chance(gram: tuple[str, ...]) -> float:
+        n = len(gram) - 1
+        after = {g: c for g, c in counts[n].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        kept = {g: c * (factors[n][c] if c <= katz.COUNTED else 1) for g, c in after.items()}
+        whole = max(sum(after.values()), sum(kept.values()) + 0.5)
+        if gram in kept:
+            return kept[gram] / whole
+        left = 1 - sum(kept.values()) / whole
+        return left * chance(gram[1:]) / (1 - sum(chance(g[1:]) for g in after)) if n else left
+
+    for doc, t in enumerate(tokens):
+        assert math.isclose(got[doc], sum(math.log10(chance(tuple(t[i - 2:i + 1]))) for i in range(2, len(t)))), doc
+
+
 # Embeddings
 
 
