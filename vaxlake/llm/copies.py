@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from vaxlake.llm.common import stored
 from vaxlake.session import run_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on disk, and a task closes its part when it ends: few parts are open at once.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -49,13 +53,15 @@ def follow_copies(spark: SparkSession, path: str, checkpoint: str,
     files = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
     seen = _texts(files, digest).groupBy("digest").agg(
         F.max(F.struct("doc_id", "file", "row")).alias("last"), F.count("*").alias("n_rows"))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
     finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
     return spark.read.format("statestore").load(checkpoint).select(
         "key.digest", F.col("value.max").alias("last"), F.col("value.count").alias("n_rows"))
