@@ -14,10 +14,20 @@ import argparse
 import inspect
 import sys
 
-from vaxlake.plans import coverage, integrity, load, logistics, models, safety, staffing, suites
+from vaxlake.plans import (
+    catalog,
+    coverage,
+    integrity,
+    load,
+    logistics,
+    models,
+    safety,
+    staffing,
+    suites,
+)
 from vaxlake.streaming import doses as streaming
 
-MODULES = (staffing, logistics, coverage, safety, integrity, load, models, suites, streaming)
+MODULES = (staffing, logistics, coverage, safety, integrity, load, catalog, models, suites, streaming)
 
 
 def find_query(name: str):

@@ -37,6 +37,13 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder unless it exists; return its path."""
+    fs, p = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+    return path
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _hadoop_path(spark, path)
     if not fs.exists(p):

@@ -6,7 +6,8 @@ manufacturer_a AS (SELECT * FROM manufacturer_r r WHERE r.id IS NOT NULL
 manufacturer_l AS (SELECT * FROM manufacturer_a WHERE id IN (SELECT id FROM manufacturer_a GROUP BY id HAVING count(*) = 1)),
 productionfacility_r AS (SELECT DISTINCT id AS manufacturer, country FROM manufacturers),
 productionfacility_a AS (SELECT * FROM productionfacility_r r WHERE r.manufacturer IS NOT NULL
-    AND r.country IS NOT NULL),
+    AND r.country IS NOT NULL
+    AND r.manufacturer IN (SELECT id FROM manufacturer_l)),
 productionfacility_l AS (SELECT * FROM productionfacility_a WHERE (manufacturer, country) IN (SELECT (manufacturer, country) FROM productionfacility_a GROUP BY manufacturer, country HAVING count(*) = 1)),
 vaccine_r AS (SELECT DISTINCT id, name, requireddoses, tempmin, tempmax FROM vaccine_types),
 vaccine_a AS (SELECT * FROM vaccine_r r WHERE r.id IS NOT NULL
@@ -16,7 +17,7 @@ vaccine_a AS (SELECT * FROM vaccine_r r WHERE r.id IS NOT NULL
     AND r.tempmax IS NOT NULL),
 vaccine_l AS (SELECT * FROM vaccine_a WHERE id IN (SELECT id FROM vaccine_a GROUP BY id HAVING count(*) = 1)),
 license_r AS (SELECT DISTINCT id AS manufacturer, vaccine FROM manufacturers),
-license_a AS (SELECT * FROM license_r r WHERE r.manufacturer IS NOT NULL
+license_a AS (SELECT * FROM license_r r WHERE r.manufacturer IN (SELECT id FROM manufacturer_l)
     AND r.vaccine IS NOT NULL
     AND (r.vaccine IS NULL OR EXISTS (SELECT 1 FROM vaccine_l p WHERE p.id = r.vaccine))),
 license_l AS (SELECT * FROM license_a WHERE (manufacturer, vaccine) IN (SELECT (manufacturer, vaccine) FROM license_a GROUP BY manufacturer, vaccine HAVING count(*) = 1)),

@@ -1,9 +1,7 @@
-"""Entry points that run the numbered reports and the analyses together.
+"""The numbered reports and the analyses as suites.
 
-Each report is registered as a temporary view under its name so that SQL
-users can query it (``spark.sql("SELECT * FROM stock_by_site")``). The suites
-return one row per report or analysis with its row count, computed in a
-single Spark job over all of them.
+The analysis suite returns one row per analysis with its row count, computed in
+a single Spark job over all of them.
 """
 
 from __future__ import annotations
@@ -24,24 +22,15 @@ def _row_counts(frames: list[tuple[str, DataFrame]], label: str) -> DataFrame:
         for name, df in frames])
 
 
-def run_report_suite(spark: SparkSession, source) -> DataFrame:
+def numbered_reports(spark: SparkSession, source) -> dict[str, DataFrame]:
     """The seven numbered reports: staff on duty, available doctors, batch
     arrivals and misplaced batches, doses of critical patients, course
     completion, stock per site and symptom frequency."""
     t = open_tables(spark, source)
-    reports = [
-        ("staff_on_duty", staffing.staff_on_duty(spark, t)),
-        ("doctors_available", staffing.doctors_available(spark, t)),
-        ("batch_last_arrival", logistics.batch_last_arrival(spark, t)),
-        ("misplaced_batches", logistics.misplaced_batches(spark, t)),
-        ("critical_patient_doses", safety.critical_patient_doses(spark, t)),
-        ("patient_vaccination_status", coverage.course_completion(spark, t)),
-        ("stock_by_site", logistics.stock_by_site(spark, t)),
-        ("symptom_frequency", safety.symptom_frequency(spark, t)),
-    ]
-    for name, df in reports:
-        df.createOrReplaceTempView(name)
-    return _row_counts(reports, "report")
+    reports = (staffing.staff_on_duty, staffing.doctors_available, logistics.batch_last_arrival,
+               logistics.misplaced_batches, safety.critical_patient_doses,
+               coverage.course_completion, logistics.stock_by_site, safety.symptom_frequency)
+    return {report.__name__: report(spark, t) for report in reports}
 
 
 def run_analysis_suite(spark: SparkSession, source, target: str | None = None) -> DataFrame:

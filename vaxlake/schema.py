@@ -9,7 +9,7 @@ Two layers:
   required columns and allowed values. Each is built from one raw sheet.
 
 ``REFERENCES`` lists the foreign keys between raw sheets with the model table
-each one guards. ``CASCADES`` lists which references follow a parent on
+each one guards; ``MODEL_REFERENCES`` adds those between tables of one sheet. ``CASCADES`` lists which references follow a parent on
 delete or key update; all others refuse the change.
 """
 
@@ -192,6 +192,15 @@ REFERENCES: tuple[Reference, ...] = (
     _ref("diagnoses", ["symptom"], "symptoms", ["name"], "diagnosis", "symptom"),
 )
 
+# All references of the model. The last two link tables that come from the same
+# sheet, so they hold between its raw rows by themselves and matter in the load only.
+MODEL_REFERENCES: tuple[Reference, ...] = REFERENCES + (
+    _ref("manufacturers", ["id"], "manufacturers", ["id"], "productionfacility", "manufacturer",
+         ["manufacturer"]),
+    _ref("manufacturers", ["id"], "manufacturers", ["id"], "license", "manufacturer",
+         ["manufacturer"]),
+)
+
 # Model references that follow their parent: (child table, child columns) ->
 # actions. "delete" removes dependent rows, "update" rewrites them; any other
 # reference to a changed parent key refuses the change.
