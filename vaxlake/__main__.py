@@ -24,10 +24,11 @@ from vaxlake.plans import (
     safety,
     staffing,
     suites,
+    supply,
 )
 from vaxlake.streaming import doses as streaming
 
-MODULES = (staffing, logistics, coverage, safety, integrity, load, catalog, models, suites, streaming)
+MODULES = (staffing, logistics, coverage, safety, integrity, load, catalog, models, suites, supply, streaming)
 
 
 def find_query(name: str):
