@@ -33,7 +33,11 @@ def test_passages_equal_brute_force(spark):
             parts += [text[at:at + rng.randint(60, 300)], prose(rng, rng.randint(0, 9))]
         texts.append("".join(parts))
     texts += [texts[3], texts[9] + "é", "ab" * 200, "ü" * 300, "", None]
-    got = {r.doc_id: (r.kept, r.n_spans) for r in passages.without_repeats(documents(spark, texts)).collect()}
+    docs = documents(spark, texts)
+    rows = passages.without_repeats(docs.union(docs.where("doc_id % 7 = 3"))).collect()  # some rows come twice
+    got = {r.doc_id: (r.kept, r.n_spans) for r in rows}
+    assert len(rows) == len(texts) + len(range(3, len(texts), 7))
+    assert all((r.kept, r.n_spans) == got[r.doc_id] for r in rows)
     seen: set[bytes] = set()
     for doc, text in enumerate(texts):
         data = (text or "").encode()
@@ -218,3 +222,12 @@ def test_odd_rows_and_empty_tables(spark):
     assert katz.score_texts(nothing, F.lit(False)).count() == 0
     assert embeddings.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
     assert chat.format_conversations(spark.createDataFrame([], TURNS)).count() == 0
+
+
+def test_chat_keeps_every_turn_of_large_neighbouring_ids(spark):
+    # Made-up turns; as floating-point numbers these ids would be equal.
+    ids = [None, None, 2**53, 2**53 + 1, 2**53 + 2, 2**53 + 3, 2**62, 2**62 + 1, 0]
+    rows = [(i, turn, role, f"{i} {turn}") for i in ids for turn, role in enumerate(["user", "assistant"])]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.format_conversations(turns).collect()
+    assert sorted((str(r.conv_id), r.turn) for r in found) == sorted((str(i), t) for i, t, _, _ in rows)

@@ -115,7 +115,7 @@ def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _segments(table: pa.Table) -> Iterator[pa.Table]:
     part = table.column("part").to_numpy()
-    conv = table.column("conv_id").to_pandas().fillna(-1).to_numpy()
+    conv = table.column("conv_id").fill_null(0).to_numpy()  # as integers: neighbouring ids stay apart
     null = table.column("conv_id").is_null().to_numpy()
     new = np.append(True, (np.diff(part) != 0) | (np.diff(conv) != 0) | (np.diff(null.astype(int)) != 0))
     cuts = [*np.flatnonzero(new), len(part)]

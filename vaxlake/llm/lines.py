@@ -24,6 +24,7 @@ EDITS = 2
 LEAST = 30  # characters from which edits are allowed
 BUCKET_ROWS = 2000
 PAIRS = 1 << 16
+BLOCK = 4 << 20  # bytes of text whose lines a task holds at once; each gets many keys
 
 
 def line_key(line: str) -> int:
@@ -122,7 +123,7 @@ def within_edits(a: list[str], b: list[str], edits: int) -> np.ndarray:
 def occurrences(documents: DataFrame) -> DataFrame:
     """(line, doc_id, line_no) of every line that is not empty."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=BLOCK):
             rows = [(line_key(x), doc, i)
                     for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
                     for i, x in enumerate((text or "").split("\n")) if x]
@@ -140,7 +141,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 def _distinct_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[dict[int, str]]:
     """Lines by key, each once per task."""
     seen: set[int] = set()
-    for batch in blocks(batches):
+    for batch in blocks(batches, limit=BLOCK):
         new = {line_key(x): x for text in batch.column("text").to_pylist()
                for x in (text or "").split("\n") if len(x) >= least}
         for key in seen.intersection(new):

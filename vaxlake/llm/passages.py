@@ -1,7 +1,8 @@
 """Remove every passage of 100 bytes or more that occurs earlier in the corpus.
 
-Equal passages are brought together by anchors: of the 20-byte strings in a
-100-byte window, the one with the least hash. Windows in a row with the same
+Equal passages are brought together by anchors: of the 50-byte strings in a
+100-byte window, the one with the least hash. Strings of that length seldom recur
+unless their surroundings do, and only texts around recurring anchors are compared. Windows in a row with the same
 anchor form a fragment, and fragments are dealt out by anchor. Each task splits
 its fragments into shards, sorts the suffixes of each shard into a
 Burrows-Wheeler transform, and merges the transforms by refining their
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from vaxlake.llm.common import blocks, read, stored, whole_groups
 
 PASSAGE = 100
-ANCHOR = 20
+ANCHOR = 50
 SLOT_BITS = 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BUFFER = 1 << 22
@@ -44,7 +45,7 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     four = pair(two, two[2:])
     eight = pair(four, four[4:])
     sixteen = pair(eight, eight[8:])
-    whole = pair(sixteen, four[16:])
+    whole = pair(pair(sixteen, sixteen[16:]), pair(sixteen, two[16:])[32:])
     whole ^= whole >> np.uint64(32)
     whole *= MIX
     return whole ^ (whole >> np.uint64(29))
@@ -173,8 +174,8 @@ def shared_prefixes(strings: list[bytes], length: int = PASSAGE, shard: int = SH
 def overlapping(content: list[bytes], anchor: list[int]) -> np.ndarray:
     """Which of the distinct fragments may share a window with another one.
 
-    A window holds its anchor and 80 more bytes. For one of eight ways to divide
-    70 bytes between both sides of the anchor, it holds all of that part, so
+    A window holds its anchor and 50 more bytes. For one of five ways to divide
+    40 bytes between both sides of the anchor, it holds all of that part, so
     fragments that share none of these parts share no window.
     """
     room = PASSAGE - ANCHOR - 10
@@ -193,7 +194,8 @@ def repeated_spans(doc: np.ndarray, start: np.ndarray, content: list[bytes], anc
     first: dict[bytes, int] = {}
     spans = []
     for i in order.tolist():
-        if first.setdefault(content[i], i) != i:  # every window of a copy starts earlier
+        k = first.setdefault(content[i], i)
+        if doc[k] != doc[i] or start[k] != start[i]:  # every window of the first copy starts earlier
             spans.append((doc[i], start[i], start[i] + len(content[i])))
     rows = np.array(list(first.values()), np.int64)
     rows = rows[overlapping(list(first), anchor[rows].tolist())]
@@ -204,7 +206,10 @@ def repeated_spans(doc: np.ndarray, start: np.ndarray, content: list[bytes], anc
         string, offset, interval = string[whole], offset[whole], interval[whole]
         place = start[rows[string]] + offset
         order = np.lexsort((place, doc[rows[string]], interval))
-        later = order[np.append(True, np.diff(interval[order]) != 0) == 0] if len(order) else order
+        string, offset, interval, place = string[order], offset[order], interval[order], place[order]
+        # The first window of each interval stays, also where its row comes twice.
+        lead = np.maximum.accumulate(np.where(np.diff(interval, prepend=-1) != 0, np.arange(len(place)), 0))
+        later = np.flatnonzero((place != place[lead]) | (doc[rows[string]] != doc[rows[string[lead]]]))
         later = later[np.lexsort((offset[later], string[later]))]
         string, place = string[later], place[later]
         if len(later):
@@ -227,7 +232,8 @@ def anchor_slots(texts: DataFrame, hot: Broadcast) -> DataFrame:
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, start, end) of bytes in passages that start earlier in the corpus.
 
-    Spans may touch or overlap. Rows without doc_id take no part.
+    Spans may touch or overlap. Rows without doc_id take no part. Rows that repeat a
+    doc_id and text count as one document.
     """
     context = documents.sparkSession.sparkContext
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
