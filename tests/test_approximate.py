@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,25 @@ def test_recipients_within_five_percent_and_exact_when_small(spark, name):
             assert r.recipients == r.exact
 
 
+@pytest.mark.parametrize("name,lg_entries", [("sf0.01", 17), ("odd", 17), ("sf0.01", 12)])
+def test_returning_patients_stay_within_their_error(spark, name, lg_entries):
+    folder = data_dir(name)
+    seen, months = defaultdict(set), defaultdict(set)
+    for r in RawTables(spark, folder).appointments.collect():
+        months[r.vaccinationpoint, r.date.strftime("%Y-%m")].add(r.patient)
+    rows = coverage.approx_returning_patients_by_site_month(spark, folder, lg_entries).collect()
+    got = {(r.vaccinationpoint, r.month): (r.patients, r.returning) for r in rows}
+    assert len(rows) == len(got) == len(months)
+    for (site, month), now in sorted(months.items()):
+        again = len(now & seen[site])
+        seen[site] |= now
+        patients, returning = got[site, month]
+        if len(seen[site]) <= min(100, 2**lg_entries):
+            assert (patients, returning) == (len(now), again)
+        assert abs(patients - len(now)) <= 0.05 * len(now)
+        assert abs(returning - again) <= max(0.003 * len(seen[site]), 0.05 * again)
+
+
 def test_age_quantiles_rank_within_one_percent(spark):
     folder = data_dir("sf0.01")
     got = {r.vaccine: r for r in coverage.approx_age_quantiles_by_vaccine(spark, folder)

@@ -270,6 +270,28 @@ def approx_recipients_by_site_month(spark: SparkSession, source,
                     F.hll_sketch_estimate("_sketch").cast("double").alias("recipients")))
 
 
+def approx_returning_patients_by_site_month(spark: SparkSession, source,
+                                            lg_entries: int = 17) -> DataFrame:
+    """Approximate patients per site and month, and how many had been there in an earlier month.
+
+    A theta sketch keeps the least hashes of a group's patients. Sketches can be
+    united over a site's earlier months and intersected with the current one, so no
+    month's patients are read again. The sketches hold up to 2**lg_entries hashes:
+    below that, counts are exact; above it, an intersection stays within 0.3% of
+    all the site's patients.
+    """
+    t = open_tables(spark, source)
+    sketches = (t.appointments.select("vaccinationpoint", F.date_format(day("date"), "yyyy-MM").alias("month"), "patient")
+                .groupBy("vaccinationpoint", "month").agg(F.theta_sketch_agg("patient", lg_entries).alias("now")))
+    # One sketch per site and month: the window holds as many rows as there are months.
+    before = Window.partitionBy("vaccinationpoint").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.theta_union_agg("now", lg_entries).over(before)
+    again = F.theta_sketch_estimate(F.theta_intersection("now", "seen"))
+    return sketches.withColumn("seen", seen).select(
+        "vaccinationpoint", "month", F.theta_sketch_estimate("now").cast("double").alias("patients"),
+        F.coalesce(again, F.lit(0)).cast("double").alias("returning"))
+
+
 def approx_age_quantiles_by_vaccine(spark: SparkSession, source,
                                     accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of age at dose per vaccine id.
