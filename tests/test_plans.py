@@ -36,3 +36,10 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(weekday), EqualTo(weekday,Monday)" in text
     scan = [line for line in text.splitlines() if "appointments" in line]
     assert not scan
+
+
+@pytest.mark.parametrize("query", [safety.symptom_frequency, safety.symptom_frequency_by_age_group,
+                                   safety.symptom_frequency_matrix])
+def test_doses_are_joined_once(spark, query):
+    text = plan_text(query(spark, data_dir("sf0.001")))
+    assert len([line for line in text.splitlines() if "appointments.parquet" in line]) == 1

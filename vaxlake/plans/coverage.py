@@ -56,8 +56,12 @@ def course_completion(spark: SparkSession, source) -> DataFrame:
     """
     t = open_tables(spark, source)
     first_day = t.appointments.agg(F.min(day("date")).alias("date"))
-    on_first_day = D.dose_records(t).join(first_day, "date")
-    met = (on_first_day.join(doses_taken(t), "patient")
+    starts = t.appointments.join(first_day.withColumnRenamed("date", "_first"),
+                                 day("date") == F.col("_first"), "left_semi")
+    # Only that day's patients have their doses counted.
+    visits = t.appointments.join(starts.select("patient").distinct(), "patient", "left_semi")
+    met = (D.dose_records(t.with_tables(appointments=starts))
+           .join(doses_taken(t.with_tables(appointments=visits)), "patient")
            .where(F.col("requireddoses") <= F.col("taken")))
     return _flag_patients(t, met)
 
