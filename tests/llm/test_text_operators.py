@@ -182,6 +182,29 @@ def found_in(item: str, text: str) -> tuple[int, int, int]:
     return decontaminate.Questions([1], *([x] for x in make(item))).find(*make(text)).get(0, (0, 0, 0))
 
 
+def test_short_and_unspaced_questions_are_found():
+    # The questions are made up for the test.
+    short = "What is the capital?"
+    for text in (short, "Read this. What is the capital? 42 answers", "One line\nwhat is the capital\nParis"):
+        assert found_in(short, text)[:2] == (4, 0)
+    for text in ("What is the capital of Peru?", "Tell me what is the capital.", "What is a capital?", ""):
+        assert found_in(short, text) == (0, 0, 0)
+    unspaced = "一个农夫有十二个苹果他把其中五个给了他的朋友请问他现在还剩下多少个苹果"
+    assert found_in(unspaced, "前面的文字。" + unspaced + "？后面的文字")[0] >= len(unspaced) - 1
+    assert found_in(unspaced, "今天有人说他把其中五个给了他的朋友然后回家") == (0, 0, 0)
+
+
+def test_short_questions_equal_brute_force(spark):
+    rng = random.Random(16)
+    sentences = [" ".join(rng.choices(["red", "old", "sea"], k=rng.randint(1, 6))) for _ in range(400)]
+    items = sorted({s for s in sentences[:60] if 2 <= len(s.split()) <= 4})
+    texts = [sentences[k:k + 4] for k in range(0, 400, 4)]
+    bench = spark.createDataFrame(list(enumerate(items)), BENCHMARK)
+    got = {(r.doc_id, r.item_id) for r in
+           decontaminate.leaks(documents(spark, [". ".join(t) for t in texts]), bench).collect()}
+    assert got == {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if item in t}
+
+
 def test_copies_full_of_numbers_are_found():
     # The questions are made up for the test.
     item = ("Find the median of the following list of test scores and explain your answer: "

@@ -5,6 +5,8 @@ placeholders, other words are lower-cased. Windows of template words are looked
 up in a hash table of the benchmark's windows. Matching windows in a row form a
 passage, and it counts only as far as the replaced values correspond: wherever
 the question repeats a value, the document must repeat its own, and the reverse.
+A question too short for a window counts where it stands alone, word for word.
+In scripts written without spaces each letter is a token of its own.
 """
 
 from __future__ import annotations
@@ -30,14 +32,18 @@ UNITS = frozenset("""mm cm m km in inch inches ft feet foot yd yards mi mile mil
 pounds grams kilograms l ml litre litres liter liters gallon gallons s sec seconds min minute minutes
 h hr hour hours day days week weeks month months year years meter meters metre metres kilometers
 kilometres usd eur gbp dollar dollars cent cents euro euros percent""".split())
-# A word after a sentence end comes with it, since its capital says nothing.
-TOKEN = re.compile(r"(?:^|[.!?:\n])[\s\"'(]*[^\W\d_]+|\d+(?:[.,]\d+)*|[^\W\d_]+")
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese kana, Chinese characters.
+UNSPACED = "\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"
+UNSPACED_LETTER = re.compile(rf"(?=[{UNSPACED}])[^\W\d_]")
+# A token after a sentence end comes with it: the capital of a word there says nothing.
+TOKEN = re.compile(r"(?:(?:^|[.!?:\n\u3002\uFF01\uFF1F])[\s\"'(]*)?"
+                   rf"(?:[^\W\d_{UNSPACED}]+|{UNSPACED_LETTER.pattern}|\d+(?:[.,]\d+)*)")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def classify(token: str) -> tuple[int, int]:
     """Template code of a token and its type: 0 for ordinary words."""
-    if token[0].isdigit():
+    if token[-1].isdecimal():
         return NUMBER, NUMBER
     inner = token[0].isalpha()
     word = re.search(r"[^\W\d_]+$", token)[0]
@@ -83,6 +89,11 @@ def bare(token: str) -> str:
     return re.sub(r"^\W+", "", token).lower()
 
 
+def spelt(tokens: list[str]) -> str:
+    """The words in lower case, with a full stop for each sentence end between them."""
+    return " ".join(("" if t[0].isalnum() or not k else ". ") + bare(t) for k, t in enumerate(tokens))
+
+
 def mostly_plain(level: np.ndarray) -> tuple[int, int]:
     """Start and end of the longest stretch over which ``level`` does not fall."""
     first = np.searchsorted(-np.minimum.accumulate(level), -level)
@@ -107,13 +118,30 @@ class Questions:
         self.keys, self.item, self.place = keys[order], item[order], place[order]
         self.bits = np.zeros(1 << 24, bool)
         self.bits[self.keys >> np.uint64(40)] = True
+        self.short: dict[str, list[int]] = {}
+        for i, tokens in enumerate(self.tokens):
+            if len(tokens) < WINDOW:
+                self.short.setdefault(spelt(tokens), []).append(i)
+
+    def alone(self, tokens: list[str]) -> dict[int, tuple[int, int, int]]:
+        """The items shorter than a window that are whole sentences here, as ``find`` returns them."""
+        found: dict[int, tuple[int, int, int]] = {}
+        if self.short:
+            starts = [0, *(k for k, t in enumerate(tokens) if k and not t[0].isalnum()), len(tokens)]
+            for n, a in enumerate(starts):
+                for b in starts[n + 1:n + WINDOW]:
+                    if b - a < WINDOW:
+                        for i in self.short.get(spelt(tokens[a:b]), ()):
+                            found.setdefault(i, (b - a, 0, a))
+        return found
 
     def find(self, tokens: list[str], codes: np.ndarray) -> dict[int, tuple[int, int, int]]:
         """Item number -> (words, changed values, first word) of its longest passage here."""
+        found = self.alone(tokens)
         keys = windows(codes)
         at = np.flatnonzero(self.bits[keys >> np.uint64(40)])
         if not len(at):
-            return {}
+            return found
         low = np.searchsorted(self.keys, keys[at])
         n = np.searchsorted(self.keys, keys[at], "right") - low
         hit = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -123,7 +151,6 @@ class Questions:
         at, item, place = at[order], item[order], place[order]
         cut = np.flatnonzero(np.append(True, (np.diff(item) != 0) | (np.diff(at - place) != 0)
                                        | (np.diff(at) != 1))) if len(at) else at
-        found: dict[int, tuple[int, int, int]] = {}
         for a, b in zip(cut, [*cut[1:], len(at)]):
             i, words = int(item[a]), int(b - a) + WINDOW - 1
             need = self.needed(i)
@@ -134,8 +161,14 @@ class Questions:
         return found
 
     def needed(self, item: int) -> int:
-        """Words that make a passage; the first word may differ in how it is capitalised."""
-        return min(PASSAGE, max(len(self.codes[item]) - 1, WINDOW))
+        """Words that make a passage; the first word may differ in how it is capitalised.
+
+        Two letters of a script without spaces count as one word.
+        """
+        tokens = self.tokens[item]
+        letters = sum(UNSPACED_LETTER.match(t[-1]) is not None for t in tokens)
+        full = PASSAGE * 2 if letters * 2 > len(tokens) else PASSAGE
+        return min(full, max(len(tokens) - 1, WINDOW))
 
     def consistent(self, item: int, place: int, tokens: list[str], codes: np.ndarray,
                    at: int, words: int) -> tuple[int, int, int]:
@@ -176,13 +209,13 @@ class Questions:
 def question_blocks(benchmark: DataFrame, words: int = BLOCK_WORDS) -> Iterator[Questions]:
     """The benchmark in blocks of bounded size, so that each can be broadcast.
 
-    Items without id or with fewer than ``WINDOW`` words are left out.
+    Items without id or with fewer than two words are left out: one word is no passage.
     """
     make, block, size = Templates(), [], 0
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     for item, text in rows.distinct().toLocalIterator():
         tokens, codes = make(text)
-        if len(codes) >= WINDOW:
+        if len(codes) > 1:
             block.append((item, tokens, codes))
             size += len(codes)
         if size >= words:
@@ -196,7 +229,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it holds a passage of.
 
     A passage is ``PASSAGE`` template words in a row, or all of a shorter
-    item but its first word.
+    item but its first word. An item of fewer than ``WINDOW`` words must be a
+    whole sentence or line of the document.
     n_words is its length, n_changed the number of values that differ from the
     item's, first_word where it starts. Null and empty texts hold nothing.
     """
