@@ -9,8 +9,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir, duck_for
+from tests.fixture import small_tables
 from vaxlake.functions.columns import day
+from vaxlake.plans import result_sql
 from vaxlake.sources.raw import RawTables
 from vaxlake.streaming import doses as S
 
@@ -122,3 +124,44 @@ def test_an_earlier_time_in_a_later_batch_counts(spark, scratch):
         S.start_dedup_appointments(spark, folder, f"{folder}/sink", f"{folder}/ck")
     assert [r.first_time for r in S.distinct_doses(spark, f"{folder}/sink").collect()] == [eight]
     assert S.read_sink(spark, f"{folder}/sink").count() == 1
+
+
+def test_reminders_are_sent_once_and_withdrawn_by_late_rows(spark, scratch):
+    folder = os.path.join(scratch, f"remind-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    # Made-up events: a vaccine of two doses at S1 on any day used below.
+    days = {n: dt.datetime(2021, 1, 1) + dt.timedelta(days=n) for n in (0, 50, 84, 85, 90, 200)}
+    t = small_tables(spark, {"vaccination_events": [(d, "S1", "B1") for d in days.values()]})
+    for name in ("vaccination_events", "batches", "vaccine_types"):
+        t[name].write.parquet(f"{folder}/{name}.parquet")
+
+    def arrive(*rows):
+        _append(spark, folder, [(p, "S1", days[n]) for p, n in rows])
+        S.start_overdue_reminders(spark, folder, f"{folder}/sink", f"{folder}/ck")
+        actions = S.read_sink(spark, f"{folder}/sink", empty_schema=S.REMINDER_SCHEMA)
+        return sorted((r.batch, r.patient, r.dose_number, r.action) for r in actions.collect())
+
+    assert arrive(("A", 0), ("B", 0), ("C", 0), ("C", 84)) == []
+    # The clock stands on the due date, then passes it through another patient's visit.
+    assert arrive(("D", 84)) == []
+    sent = [(2, "A", 2, "send"), (2, "B", 2, "send")]
+    assert arrive(("D", 85)) == sent
+    assert arrive(("A", 90), ("A", 0)) == sent
+    withdrawn = [*sent, (4, "B", 2, "withdraw")]
+    assert arrive(("B", 50)) == withdrawn
+    assert arrive(("E", 200)) == withdrawn
+    assert [tuple(r)[0] for r in S.standing_reminders(spark, f"{folder}/sink").collect()] == ["A"]
+
+
+def test_reminders_in_any_order_equal_those_of_the_whole_table(spark, scratch):
+    source = data_dir("sf0.001")
+    folder, chunks = staged_folder(spark, scratch, source, "appointments", 4)
+    for name in ("vaccination_events", "batches", "vaccine_types"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
+    for landed in ((0, 1), (1, 2, 3)):
+        for i in landed:
+            add(chunks, folder, "appointments", i)
+        S.start_overdue_reminders(spark, folder, f"{folder}/sink", f"{folder}/ck", files_per_trigger=1)
+    got = [tuple(r) for r in S.standing_reminders(spark, f"{folder}/sink").collect()]
+    assert got
+    assert_same_rows(got, duck_for(source).execute(result_sql("stream_overdue_dose_reminders")).fetchall())

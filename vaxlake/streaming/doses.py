@@ -1,6 +1,6 @@
 """Streaming jobs over arriving appointment and diagnosis rows.
 
-All three jobs read their sheet as a file stream with the declared schema and
+All jobs read their sheet as a file stream with the declared schema and
 survive restarts through a checkpoint folder:
 
 * ``site_daily_doses`` keeps distinct (site, day, patient) keys in the state
@@ -11,6 +11,9 @@ survive restarts through a checkpoint folder:
   ``foreachBatch``: each micro-batch is processed as a batch job and compared
   with earlier batches only. Sink files are partitioned by month, so a
   micro-batch reads back only the months it touches, not the whole history.
+* ``overdue_reminders`` keeps each patient's dose days in the state store. The
+  clock is the latest appointment day so far. A micro-batch looks at the patients
+  it touches and at the reminders that fell due as the clock moved on.
 
 Every run of a micro-batch writes a new ``<sink>/batch=<id>/attempt=<n>``, and
 readers take one finished attempt of each batch. A batch replayed after a
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.functions.columns import day
+from vaxlake.operators.doses import event_vaccines
 from vaxlake.operators.storage import (
     finished_attempt,
     has_data_files,
@@ -110,7 +114,7 @@ def read_sink(spark: SparkSession, sink: str, before: int | None = None,
 
 
 def _earlier_in_months(spark: SparkSession, sink: str, batch_id: int, rows: DataFrame,
-                       date_col: str) -> DataFrame | None:
+                       date_col: str, keep: "list[str] | tuple" = ()) -> DataFrame | None:
     """Earlier micro-batch output of the months that ``rows`` touch."""
     paths = _finished_paths(spark, sink, batch_id)
     if not paths:
@@ -118,13 +122,15 @@ def _earlier_in_months(spark: SparkSession, sink: str, batch_id: int, rows: Data
     stored = spark.read.option("basePath", sink).parquet(*paths)
     months = rows.select(F.date_format(date_col, "yyyy-MM")).distinct().collect()
     # Literals on the partition column prune the scan to the few months touched.
-    return stored.where(F.col("month").isin([m[0] for m in months])).drop("attempt", "month", "batch")
+    return stored.where(F.col("month").isin([m[0] for m in months])).drop(*{"attempt", "month", "batch"}.difference(keep))
 
 
-# Output schemas of the three sinks.
+# Output schemas of the sinks.
 SITE_DAY_SCHEMA = "vaccinationpoint string, date date, doses bigint"
 DOSE_SCHEMA = "patient string, date date, vaccinationpoint string, first_time timestamp_ntz"
 ALERT_SCHEMA = "patient string, symptom string, date date, last_dose_date date"
+CALL_SCHEMA = "patient string, last_date date, dose_number int, due_date date, open boolean"
+REMINDER_SCHEMA = "patient string, last_date date, dose_number int, due_date date, action string"
 
 
 # Site daily doses ---------------------------------------------------------
@@ -254,3 +260,111 @@ def stream_critical_diagnosis_alerts(spark: SparkSession, source, target: str |
     start_critical_diagnosis_alerts(spark, folder, f"{target}/sink", f"{target}/checkpoint")
     return read_sink(spark, f"{target}/sink", empty_schema=ALERT_SCHEMA).select(
         *ALERT_KEY, "last_dose_date")
+
+
+# Overdue-dose reminders ---------------------------------------------------
+
+REMINDER_KEY = ["patient", "last_date", "due_date"]
+
+
+def dose_calls(patients: DataFrame, within_days: int) -> DataFrame:
+    """One row per dose day of patients with ``days``, an array of (date, required).
+
+    ``open`` tells whether the day calls for a further dose and none followed
+    within ``within_days``. The vaccines of the first day decide how many doses
+    are required.
+    """
+    dates = F.array_sort(F.array_distinct(F.transform("days", lambda d: d.date)))
+    first = F.transform(F.filter("days", lambda d: d.date == F.col("dates")[0]), lambda d: d.required)
+    each = (patients.withColumn("dates", dates).withColumn("required", F.array_max(first))
+            .select("patient", "dates", "required", F.posexplode("dates").alias("n", "last_date")))
+    following = F.get("dates", F.col("n") + 1)
+    due = F.date_add("last_date", within_days)
+    missed = (F.col("n") + 1 < F.col("required")) & (following.isNull() | (following > due))
+    return each.select("patient", "last_date", (F.col("n") + 2).alias("dose_number"), due.alias("due_date"),
+                       F.coalesce(missed, F.lit(False)).alias("open"))
+
+
+def _latest(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each dose day's values of ``columns`` in the last micro-batch that gave them."""
+    last = F.max_by(F.struct(*columns), "batch").alias("last")
+    return rows.groupBy(*REMINDER_KEY).agg(last).select(*REMINDER_KEY, "last.*")
+
+
+def start_overdue_reminders(spark: SparkSession, folder: str, sink: str, checkpoint: str,
+                            within_days: int = 84, files_per_trigger: int | None = None,
+                            available_now: bool = True):
+    """Remind patients once when ``within_days`` have passed without their next dose.
+
+    A reminder falls due when an appointment later than its due date arrives.
+    ``sink`` gets the actions: "send"; "withdraw" if late rows show a dose given in
+    time; "correct" if they change the number of the missing dose.
+    ``<sink>-calls`` keeps what each dose day calls for and ``<sink>-clock`` the
+    latest appointment day of each micro-batch.
+    """
+    rows = stream_source(spark, folder, "appointments", files_per_trigger)
+    events = event_vaccines(open_tables(spark, folder)).groupBy("date", "vaccinationpoint").agg(
+        F.max("requireddoses").alias("required"), F.lit(True).alias("matched"))
+    visits = rows.select("patient", day("date").alias("date"), "vaccinationpoint")
+    # A patient's state is one entry per dose day and requirement, bounded per person.
+    patients = (visits.join(events, ["date", "vaccinationpoint"], "left").groupBy("patient").agg(
+        F.collect_set(F.when(F.col("matched"), F.struct("date", "required"))).alias("days"),
+        F.max("date").alias("latest")))
+    calls_sink, clock_sink = f"{sink.rstrip('/')}-calls", f"{sink.rstrip('/')}-clock"
+
+    def remind(changed: DataFrame, batch_id: int) -> None:
+        session = changed.sparkSession
+        changed.persist()
+        write_batch(changed.agg(F.max("latest").alias("latest")), clock_sink, batch_id)
+        write_batch(dose_calls(changed, within_days), calls_sink, batch_id, by_month_of="due_date")
+        changed.unpersist()
+        clock = read_sink(session, clock_sink, batch_id + 1)
+        before, now = clock.agg(F.max(F.when(F.col("batch") < batch_id, F.col("latest"))), F.max("latest")).first()
+        calls = read_sink(session, calls_sink, batch_id + 1, CALL_SCHEMA)
+        new = calls.where(F.col("batch") == batch_id)
+        # Months of the reminders that this micro-batch can change.
+        months = new.select(F.trunc("due_date", "MM").alias("due_date"))
+        passed = F.lit(False)
+        if before is not None:
+            passed = F.col("due_date").between(before, now)
+            months = months.union(session.range(1).select(
+                F.explode(F.sequence(F.trunc(F.lit(before), "MM"), F.lit(now), F.expr("interval 1 month")))))
+        earlier = _earlier_in_months(session, calls_sink, batch_id + 1, months, "due_date", keep=["batch"])
+        if earlier is None:
+            return
+        touched = new.select(*REMINDER_KEY).withColumn("touched", F.lit(True))
+        state = (_latest(earlier, "dose_number", "open").withColumn("touched", passed)
+                 .unionByName(touched, allowMissingColumns=True))
+        sent = _earlier_in_months(session, sink, batch_id, months, "due_date", keep=["batch"])
+        if sent is not None:
+            told = _latest(sent, F.col("dose_number").alias("told"), "action")
+            state = state.unionByName(told, allowMissingColumns=True)
+        else:
+            state = state.withColumns({"told": F.lit(None).cast("int"), "action": F.lit(None).cast("string")})
+        # Grouping instead of joining also brings rows without a patient together.
+        state = state.groupBy(*REMINDER_KEY).agg(*(
+            F.max(c).alias(c) for c in ("dose_number", "open", "touched", "told", "action"))).where("touched")
+        wanted = F.col("open") & (F.col("due_date") < F.lit(now))
+        standing = F.coalesce(F.col("action") != "withdraw", F.lit(False))
+        action = (F.when(wanted & ~standing, "send").when(~wanted & standing, "withdraw")
+                  .when(wanted & (F.col("told") != F.col("dose_number")), "correct"))
+        actions = state.withColumn("action", action).where("action is not null")
+        write_batch(actions.select("patient", "last_date", "dose_number", "due_date", "action"),
+                    sink, batch_id, by_month_of="due_date")
+
+    return _run(patients.writeStream.outputMode("update").foreachBatch(remind), checkpoint, available_now)
+
+
+def standing_reminders(spark: SparkSession, sink: str) -> DataFrame:
+    """The reminders sent and not withdrawn since."""
+    actions = read_sink(spark, sink, empty_schema=REMINDER_SCHEMA)
+    return _latest(actions, "dose_number", "action").where("action != 'withdraw'").select(
+        "patient", "last_date", "dose_number", "due_date")
+
+
+def stream_overdue_dose_reminders(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Patients whose next dose is overdue, from the appointment stream."""
+    folder = open_tables(spark, source).folder
+    target = target or run_dir(spark, "overdue_reminders")
+    start_overdue_reminders(spark, folder, f"{target}/sink", f"{target}/checkpoint")
+    return standing_reminders(spark, f"{target}/sink")
