@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
+from vaxlake.operators.doses import bucket_dose_records
 from vaxlake.plans import coverage, integrity, logistics, safety, staffing
+from vaxlake.sources.raw import RawTables
 
 
 def plan_text(df) -> str:
@@ -43,3 +45,17 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_doses_are_joined_once(spark, query):
     text = plan_text(query(spark, data_dir("sf0.001")))
     assert len([line for line in text.splitlines() if "appointments.parquet" in line]) == 1
+
+
+def test_bucketed_dose_records_need_no_shuffle(spark):
+    t = RawTables(spark, data_dir("sf0.001"))
+    bucketed = bucket_dose_records(t, buckets=4)
+    for query in (coverage.mixed_vaccine_courses, coverage.patient_dose_history, coverage.course_completion):
+        stored, joined = query(spark, bucketed), query(spark, t)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, joined.collect()))
+    text = plan_text(coverage.mixed_vaccine_courses(spark, bucketed))
+    assert "Exchange" not in text and "Bucketed: true" in text
+    # What is shuffled for the history are the registered patients, and the doses are not joined again.
+    text = plan_text(coverage.first_dose_days(bucketed.derived("dose_records"), 2))
+    assert "Exchange" not in text
+    assert "appointments.parquet" not in plan_text(coverage.patient_dose_history(spark, bucketed))

@@ -47,3 +47,21 @@ def test_places_go_to_those_who_wait_longest(spark, monkeypatch, together):
     found = supply.plan_dose_invitations(spark, t).collect()
     assert len(found) == 59
     assert all((r.date, r.batch) == expected[r.patient] for r in found)
+
+
+@pytest.mark.parametrize("together", [2, 256])
+def test_spare_doses_go_where_most_is_missing(spark, monkeypatch, together):
+    monkeypatch.setattr(supply, "QUEUE_BUCKET", together)
+    # Made-up stock in the north; need in the south (5 doses), the east (3) and the north itself (2).
+    end = ts("09-01")
+    batches = [("B1", "V01", 4, "M1", ts("03-01"), ts("08-01"), None), ("B2", "V01", 9, "M1", ts("03-01"), end, None),
+               ("B3", "V01", 50, "M1", ts("03-01"), ts("06-30"), None), ("B0", "V01", 0, "M1", ts("03-01"), end, None)]
+    sites = {"South": 5, "East": 3, "North": 2}
+    t = small_tables(spark, {
+        "batches": batches, "transports": [(b[0], ts("04-01"), "Depot", ts("04-02"), "North") for b in batches],
+        "vaccination_events": [(ts("05-03"), s, "B0") for s in sites],
+        "appointments": [(f"{s}{i}", ts("05-03"), s) for s, n in sites.items() for i in range(n)]})
+    found = sorted(tuple(r) for r in supply.plan_stock_transfers(spark, t).collect())
+    # The north keeps two doses of B1, which expires first; B3 expires too early to count.
+    assert found == [("B1", "V01", "North", "South", 2), ("B2", "V01", "North", "East", 3),
+                     ("B2", "V01", "North", "South", 3)]

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.columns import day
+from vaxlake.operators.storage import new_version_id
+from vaxlake.session import run_dir
 from vaxlake.sources.raw import RawTables
 
 
@@ -58,11 +60,30 @@ def dose_records(t: RawTables) -> DataFrame:
     Columns: patient, date, vaccinationpoint, batch, vaccine, vaccinename,
     requireddoses. One row per dose and matched event row.
     """
+    stored = t.derived("dose_records")
+    if stored is not None:
+        return stored
     return doses(t).join(event_vaccines(t), ["date", "vaccinationpoint"]).select(
         "patient", "date", "vaccinationpoint", "batch", "vaccine", "vaccinename",
         "requireddoses")
 
 
+def bucket_dose_records(t: RawTables, table: str | None = None, buckets: int | None = None) -> RawTables:
+    """Join the doses once and store them in the catalogue, bucketed by patient.
+
+    Queries over the tables returned read the stored records, and what they group
+    or join by patient needs no shuffle of the doses. ``buckets`` defaults to the
+    session's shuffle partitions.
+    """
+    spark = t.spark
+    table = table or f"dose_records_{new_version_id().replace('-', '_')}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Each task then writes the file of one bucket.
+    (dose_records(t).repartition(buckets, "patient").write.bucketBy(buckets, "patient").sortBy("patient", "date")
+     .option("path", run_dir(spark, "dose_records")).saveAsTable(table))
+    return t.with_tables(dose_records=spark.table(table))
+
+
 def patient_rows(t: RawTables) -> DataFrame:
     """Distinct patients rows with birthday as its calendar day."""
     p = t.patients

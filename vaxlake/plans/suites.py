@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaxlake.operators.doses import bucket_dose_records
 from vaxlake.plans import coverage, logistics, safety, staffing
 from vaxlake.session import run_dir
 from vaxlake.sources.raw import open_tables
@@ -38,9 +39,10 @@ def run_analysis_suite(spark: SparkSession, source, target: str | None = None) -
 
     The diagnosis table and the dose-history table are stored first (each with
     a 0-based index); the gender subsets and top symptoms read the stored
-    diagnoses, and the cumulative series reads the stored history.
+    diagnoses, and the cumulative series reads the stored history. The doses are
+    joined to their events once, for all analyses.
     """
-    t = open_tables(spark, source)
+    t = bucket_dose_records(open_tables(spark, source))
     target = target or run_dir(spark, "analyses")
     diagnoses = safety.stored_patient_symptoms(spark, t, f"{target}/patient_symptoms")
     history = coverage.stored_patient_dose_history(spark, t, f"{target}/patient_dose_history")

@@ -1,4 +1,4 @@
-"""Stock over time, and invitations to the free places at coming events.
+"""Stock over time, transfers between sites, and invitations to the free places at coming events.
 
 Both turn a question about many points in time or many people at one place into
 counts and offsets: no task holds all rows of one site, and no pairs are formed.
@@ -44,15 +44,12 @@ def located_batches(t: RawTables, first: str, last: str) -> DataFrame:
         "batch", "month", "leg.vaccinationpoint")
 
 
-def stock_history_by_site(spark: SparkSession, source, first: str = "2021-01-01",
-                          last: str = "2022-06-01") -> DataFrame:
-    """Doses on hand at each site at the end of each month from ``first`` to ``last``.
+def batches_on_hand(t: RawTables, first: str, last: str) -> DataFrame:
+    """Batches with doses ``left`` at a site at the end of each month from ``first`` to ``last``.
 
-    A batch has its amount less the doses given from it so far, at least 0. One row
-    per month end, site and vaccine with doses on hand: usable, and expired before
-    that day. The doses of a month count as one change, and changes add up over time.
+    A batch has its amount less the doses given from it so far, at least 0. The doses
+    of a month count as one change, and changes add up over time.
     """
-    t = open_tables(spark, source)
     given = (D.event_vaccines(t).join(D.site_day_doses(t), ["date", "vaccinationpoint"])
              .groupBy("batch", _month("date").alias("month")).agg(F.sum("doses").alias("given")))
     events = (located_batches(t, first, last).withColumn("given", F.lit(0).cast("long"))
@@ -64,8 +61,18 @@ def stock_history_by_site(spark: SparkSession, source, first: str = "2021-01-01"
     batches = t.batches.select(F.col("id").alias("batch"), "vaccine", F.coalesce("amount", F.lit(0)).alias("amount"),
                                day("expirydate").alias("expirydate"))
     left = F.greatest(F.col("amount") - F.col("given"), F.lit(0))
+    return held.join(batches, "batch").withColumn("left", left).where("left > 0")
+
+
+def stock_history_by_site(spark: SparkSession, source, first: str = "2021-01-01",
+                          last: str = "2022-06-01") -> DataFrame:
+    """Doses on hand at each site at the end of each month from ``first`` to ``last``.
+
+    One row per month end, site and vaccine with doses on hand: usable, and expired
+    before that day.
+    """
     old = F.coalesce(F.col("expirydate") < F.col("month_end"), F.lit(False))
-    return (held.join(batches, "batch").withColumn("left", left).where("left > 0")
+    return (batches_on_hand(open_tables(spark, source), first, last)
             .groupBy("month_end", "vaccinationpoint", "vaccine")
             .agg(F.sum(F.when(old, 0).otherwise(F.col("left"))).alias("usable"),
                  F.sum(F.when(old, F.col("left")).otherwise(0)).alias("expired")))
@@ -100,9 +107,9 @@ def free_places(t: RawTables, as_of: str) -> DataFrame:
             .where("free > 0").select("date", "vaccinationpoint", "batch", "vaccine", "free"))
 
 
-def _ahead(count: str, *order: str) -> Column:
-    """Sum of ``count`` over the rows before this one of the same site and vaccine."""
-    before = Window.partitionBy("vaccinationpoint", "vaccine").orderBy(*order).rowsBetween(
+def _ahead(count: str, *order: "str | Column", group: tuple = ("vaccinationpoint", "vaccine")) -> Column:
+    """Sum of ``count`` over the rows before this one of the same ``group``."""
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(count).over(before), F.lit(0))
 
@@ -139,3 +146,63 @@ def plan_dose_invitations(spark: SparkSession, source, as_of: str = DEFAULT_AS_O
     replace_table(waiting.join(found, "patient", "left")
                   .select("patient", *group, "last_date", "date", "batch"), f"{target}/invited")
     return read_table(spark, f"{target}/invited")
+
+
+def doses_needed(t: RawTables, month: str) -> DataFrame:
+    """(vaccinationpoint, vaccine, need): doses that each site gave of each vaccine in the month."""
+    events = D.event_vaccines(t).where(_month("date") == date_lit(month)).select(
+        "date", "vaccinationpoint", "vaccine").distinct()
+    # A site's patients of one day are counted first, so a hot site is a few rows here.
+    return (events.join(D.site_day_doses(t), ["date", "vaccinationpoint"])
+            .groupBy("vaccinationpoint", "vaccine").agg(F.sum("doses").alias("need")))
+
+
+def _stretches(queue: DataFrame) -> DataFrame:
+    """Rows holding the places ``from`` up to ``to`` of a queue, once for each stretch they touch."""
+    size = F.lit(QUEUE_BUCKET)
+    first, last = F.floor(F.col("from") / size), F.floor((F.col("to") - 1) / size)
+    return queue.where(F.col("from") < F.col("to")).withColumn("stretch", F.explode(F.sequence(first, last)))
+
+
+def plan_stock_transfers(spark: SparkSession, source, month: str = "2021-05-01",
+                         target: str | None = None) -> DataFrame:
+    """Move doses from sites with more than they need to sites that will run short.
+
+    Next month's need is taken to be that of ``month``. Batches that last through
+    the next month count, and those expiring soonest are used first: at their own
+    site, then where most is missing. Spare and missing doses of a vaccine are two
+    queues, matched stretch by stretch. Returns the stored plan.
+    """
+    t = open_tables(spark, source)
+    site = ["vaccinationpoint", "vaccine"]
+    lasting = F.col("expirydate") > F.last_day(F.add_months(date_lit(month), 1))
+    target = target or run_dir(spark, "stock_transfers")
+    stock = batches_on_hand(t, month, month).where(lasting).select("batch", *site, "expirydate", "left")
+    replace_table(stock, f"{target}/stock")
+    stock = read_table(spark, f"{target}/stock")
+    replace_table(doses_needed(t, month), f"{target}/need")
+    need = read_table(spark, f"{target}/need")
+
+    open_need = F.greatest(F.coalesce("need", F.lit(0)) - _ahead("left", "expirydate", "batch"), F.lit(0))
+    spare = stock.join(need, site, "left").withColumn("spare", F.greatest(F.col("left") - open_need, F.lit(0)))
+    # A vaccine's queue is numbered by expiry day first, then within each day.
+    days = spare.groupBy("vaccine", "expirydate").agg(F.sum("spare").alias("n"))
+    days = days.select("vaccine", "expirydate", _ahead("n", "expirydate", group=("vaccine",)).alias("earlier"))
+    place = F.col("earlier") + _ahead("spare", "batch", group=("vaccine", "expirydate"))
+    offered = (spare.join(days, ["vaccine", "expirydate"]).withColumn("from", place)
+               .withColumn("to", F.col("from") + F.col("spare")))
+
+    held = stock.groupBy(*site).agg(F.sum("left").alias("held"))
+    short = need.join(held, site, "left").withColumn("short", F.col("need") - F.coalesce("held", F.lit(0)))
+    wanted = (short.where("short > 0")
+              .withColumn("from", _ahead("short", F.desc("short"), "vaccinationpoint", group=("vaccine",)))
+              .withColumn("to", F.col("from") + F.col("short")))
+
+    a, b = _stretches(offered).alias("a"), _stretches(wanted).alias("b")
+    start = F.greatest("a.from", "b.from", F.col("stretch") * QUEUE_BUCKET)
+    end = F.least("a.to", "b.to", (F.col("stretch") + 1) * QUEUE_BUCKET)
+    moves = (a.join(b, ["vaccine", "stretch"]).where(start < end)
+             .groupBy("a.batch", "vaccine", F.col("a.vaccinationpoint").alias("from_site"),
+                      F.col("b.vaccinationpoint").alias("to_site")).agg(F.sum(end - start).alias("doses")))
+    replace_table(moves, f"{target}/transfers")
+    return read_table(spark, f"{target}/transfers")

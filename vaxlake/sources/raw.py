@@ -91,9 +91,16 @@ class RawTables:
             raise AttributeError(name)
         return self[name]
 
+    def derived(self, name: str) -> DataFrame | None:
+        """A table computed from the sheets earlier and supplied with them, or None."""
+        return self._frames.get(name)
+
     def with_tables(self, **frames: DataFrame) -> "RawTables":
-        """A copy in which the given tables are replaced."""
-        merged = {**self._frames, **frames}
+        """A copy in which the given tables are replaced.
+
+        Tables derived from the sheets earlier no longer hold then and are left out.
+        """
+        merged = {name: df for name, df in self._frames.items() if name in TABLE_SCHEMAS} | frames
         return RawTables(self.spark, self.folder, merged)
 
 
