@@ -12,6 +12,7 @@ from vaxlake.__main__ import find_query, main, query_names
 def test_lists_queries_with_defaults_only():
     names = query_names()
     assert "symptom_frequency" in names and "stock_by_site" in names
+    assert {"cold_chain_recall_list", "publish_anonymous_doses", "stream_overdue_dose_reminders"} <= set(names)
     assert "load_tables" not in names
     assert find_query("stock_by_site").__name__ == "stock_by_site"
 

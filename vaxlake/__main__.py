@@ -16,11 +16,13 @@ import sys
 
 from vaxlake.plans import (
     catalog,
+    coldchain,
     coverage,
     integrity,
     load,
     logistics,
     models,
+    release,
     safety,
     staffing,
     suites,
@@ -28,7 +30,8 @@ from vaxlake.plans import (
 )
 from vaxlake.streaming import doses as streaming
 
-MODULES = (staffing, logistics, coverage, safety, integrity, load, catalog, models, suites, supply, streaming)
+MODULES = (staffing, logistics, coverage, safety, coldchain, integrity, load, catalog, models, release, suites,
+           supply, streaming)
 
 
 def find_query(name: str):
