@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.fixture import ROWS, small_tables, ts
 from vaxlake.plans import models as M
 from vaxlake.sources.raw import RawTables
 
@@ -65,3 +66,22 @@ def test_risk_model_finds_a_planted_risk(spark):
     unknown = scored.groupBy(F.col("age").isNull().alias("u")).agg(F.avg("risk").alias("r")).collect()
     risk = {r.u: r.r for r in unknown}
     assert risk[True] > 0.8 > risk[False]
+
+
+def test_dose_features_worked_by_hand(spark):
+    # Made up: a repeated appointment, two registrations of P1, a diagnosis on the last day that counts and one after.
+    t = small_tables(spark, {
+        "appointments": [*ROWS["appointments"], ("P1", ts("05-03"), "North")],
+        "patients": [*ROWS["patients"], ("P1", "Pia", ts("1960-06-01"), " f ")],
+        "diagnoses": [("P1", "chest pain", ts("06-28")), ("P2", "chest pain", ts("06-21")), ("P2", "fever", ts("05-10")),
+                      ("P3", "chest pain", ts("06-15")), ("P5", "chest pain", ts("05-16"))]})
+    rows = {(r.patient, r.date.day): tuple(r)[2:] for r in M.dose_features(t).collect()}
+    assert rows == {("P1", 3): ("V01", 1, 60.0, "F", 0.0), ("P1", 17): ("V02", 2, 60.0, "F", 1.0),
+                    ("P2", 10): ("V03", 1, 59.0, "M", 1.0), ("P3", 3): ("V01", 1, 19.0, "F", 0.0),
+                    ("P5", 10): ("V03", 1, 31.0, "M", 1.0), ("P5", 17): ("V01", 2, 31.0, "M", 0.0)}
+
+
+def test_risk_model_derives_the_features_once(spark):
+    scored = M.adverse_event_risk_model(spark, small_tables(spark))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() == 6 and "Exchange" not in plan and "Join" not in plan

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from vaxlake.functions.columns import age_years, day
 from vaxlake.operators import doses as D
+from vaxlake.operators.storage import replace_table
+from vaxlake.session import run_dir
 from vaxlake.sources.raw import RawTables, open_tables
 
 RISK_WINDOW_DAYS = 42
@@ -31,27 +33,23 @@ def dose_features(t: RawTables, window_days: int = RISK_WINDOW_DAYS) -> DataFram
     conflicting values takes its smallest birthday and gender; gender is
     trimmed and upper-cased, blank or missing becoming UNKNOWN.
     """
-    recs = D.dose_records(t).select("patient", "date", "vaccine").distinct()
-    days = recs.select("patient", "date").distinct()
-    numbered = days.withColumn("dose_number", F.row_number().over(
-        Window.partitionBy("patient").orderBy("date")))
+    # All parts are grouped by patient alone, so each is shuffled once for every step and join.
+    recs = (D.dose_records(t).select("patient", "date", "vaccine").where(F.col("patient").isNotNull())
+            .repartition("patient").distinct()
+            .withColumn("dose_number", F.dense_rank().over(Window.partitionBy("patient").orderBy("date"))))
     people = (t.patients.groupBy(F.col("ssno").alias("patient"))
               .agg(F.min(day("birthday")).alias("birthday"), F.min("gender").alias("gender")))
     critical = D.critical_symptoms(t).select(F.col("name").alias("symptom"))
-    events = (D.diagnosis_days(t).join(critical, "symptom")
-              .select("patient", F.col("date").alias("diagnosed")).distinct())
-    hit = (days.join(events, "patient")
-           .where(F.col("diagnosed").between(F.col("date"),
-                                             F.date_add("date", window_days)))
-           .select("patient", "date").distinct().withColumn("label", F.lit(1.0)))
-    return (recs.join(numbered, ["patient", "date"])
-            .join(people, "patient", "left")
-            .join(hit, ["patient", "date"], "left")
+    events = (t.diagnoses.join(critical, "symptom", "left_semi")
+              .groupBy("patient").agg(F.collect_set(day("date")).alias("diagnosed")))
+    hit = F.exists("diagnosed", lambda d: d.between(F.col("date"), F.date_add("date", window_days)))
+    return (recs.join(people, "patient", "left")
+            .join(events, "patient", "left")
             .select("patient", "date", "vaccine", "dose_number",
                     age_years("birthday", F.col("date")).cast("double").alias("age"),
                     F.coalesce(F.nullif(F.upper(F.trim("gender")), F.lit("")),
                                F.lit("UNKNOWN")).alias("gender"),
-                    F.coalesce("label", F.lit(0.0)).alias("label")))
+                    F.coalesce(hit, F.lit(False)).cast("double").alias("label")))
 
 
 def risk_pipeline(reg_param: float = 0.01) -> Pipeline:
@@ -95,8 +93,8 @@ def adverse_event_risk_model(spark: SparkSession, source,
     from age, gender, vaccine and dose number; return every dose with its
     features, observed label and predicted risk."""
     t = open_tables(spark, source)
-    # Logistic regression caches its own training input while it iterates.
-    features = dose_features(t, window_days)
+    # Stored once: the indexers, the regression and the scores each read the features again.
+    features = spark.read.parquet(replace_table(dose_features(t, window_days), run_dir(spark, "dose_features")))
     if features.isEmpty():
         # Nothing to learn from: every dose keeps an unknown risk.
         return features.withColumn("risk", F.lit(None).cast("double"))
