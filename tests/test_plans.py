@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
+from vaxlake.operators import doses
 from vaxlake.operators.doses import bucket_dose_records
 from vaxlake.plans import coverage, integrity, logistics, safety, staffing
 from vaxlake.sources.raw import RawTables
@@ -59,3 +60,19 @@ def test_bucketed_dose_records_need_no_shuffle(spark):
     text = plan_text(coverage.first_dose_days(bucketed.derived("dose_records"), 2))
     assert "Exchange" not in text
     assert "appointments.parquet" not in plan_text(coverage.patient_dose_history(spark, bucketed))
+
+
+def test_doses_and_patients_are_shuffled_once(spark):
+    t = RawTables(spark, data_dir("sf0.001"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def shuffles(df) -> int:
+            return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+        assert shuffles(doses.patient_rows(t).groupBy("ssno").count()) == 1
+        assert shuffles(coverage.doses_taken(t)) == 1
+        # Besides those of the events, one on each side of the join.
+        assert shuffles(doses.dose_records(t)) == shuffles(doses.event_vaccines(t)) + 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
