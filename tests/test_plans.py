@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import data_dir
 from vaxlake.operators import doses
 from vaxlake.operators.doses import bucket_dose_records
-from vaxlake.plans import coverage, integrity, logistics, safety, staffing
+from vaxlake.plans import coverage, integrity, logistics, release, safety, staffing
 from vaxlake.sources.raw import RawTables
 
 
@@ -76,3 +76,8 @@ def test_doses_and_patients_are_shuffled_once(spark):
         assert shuffles(doses.dose_records(t)) == shuffles(doses.event_vaccines(t)) + 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_certificates_shuffle_doses_by_patient_once(spark):
+    text = plan_text(release.vaccinated(RawTables(spark, data_dir("sf0.001"))))
+    assert text.count("hashpartitioning(patient#") == 1

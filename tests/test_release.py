@@ -7,7 +7,7 @@ import os
 import uuid
 
 from tests.fixture import ROWS, small_tables, ts
-from vaxlake.operators.storage import latest_version
+from vaxlake.operators.storage import latest_version, list_children
 from vaxlake.plans import integrity, release, safety
 
 
@@ -31,6 +31,13 @@ def test_certificates_go_to_undisputed_patients_only(spark, scratch):
     assert {json.loads(r.value)["ssno"]: len(json.loads(r.value)["doses"]) for r in lines} == {"P1": 2, "P3": 1}
 
 
+def test_certificate_documents_are_compressed(spark, scratch):
+    out = os.path.join(scratch, uuid.uuid4().hex)
+    release.issue_vaccination_certificates(spark, small_tables(spark), out)
+    files = list_children(spark, f"{latest_version(spark, f'{out}/issued')}/documents")
+    assert {f.rsplit(".", 1)[1] for f in files if f.startswith("part-")} == {"gz"}
+
+
 def test_small_groups_lose_detail_and_then_are_withheld(spark, scratch):
     # Made-up patients without registration: 3 at North in May, 1 at South in May, 1 at South in June.
     rows = {"appointments": [(f"A{i}", ts("05-03"), "North") for i in range(3)]

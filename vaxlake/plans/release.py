@@ -26,7 +26,10 @@ def vaccinated(t: RawTables) -> DataFrame:
     makers = t.batches.select(F.col("id").alias("batch"), "manufacturer").distinct()
     events = D.event_vaccines(t).join(makers, "batch")
     entry = F.struct("date", "vaccinationpoint", "batch", "vaccinename", "manufacturer", "requireddoses")
-    each = (D.doses(t).join(events, ["date", "vaccinationpoint"]).groupBy(F.col("patient").alias("ssno"))
+    # Rows leave the join by site and day. Shuffled in that order, with the aggregation
+    # after it, they compress far better than partly collected sets.
+    each = (D.doses(t, "date", "vaccinationpoint").join(events, ["date", "vaccinationpoint"])
+            .repartition("patient").groupBy(F.col("patient").alias("ssno"))
             .agg(F.sort_array(F.collect_set(entry)).alias("records"))
             .withColumn("days", F.array_distinct(F.transform("records", lambda r: r.date))))
     first = F.filter("records", lambda r: r.date == F.col("days")[0])
@@ -43,7 +46,7 @@ def issue_vaccination_certificates(spark: SparkSession, source, target: str | No
     """One certificate per vaccinated patient whose registrations agree on name and birthday.
 
     Stores the certificates, the vaccinated patients refused one, and
-    ``documents``: text files with one JSON document per line and certificate.
+    ``documents``: gzipped text files with one JSON document per line and certificate.
     """
     t = open_tables(spark, source)
     identities = agreed_registrations(D.patient_rows(t)).select("ssno", "name", "birthday")
@@ -55,7 +58,7 @@ def issue_vaccination_certificates(spark: SparkSession, source, target: str | No
     stored = replace_tables({"certificates": certificates, "refused": checked.where("not known").select("ssno")},
                             f"{target}/issued")
     issued = spark.read.parquet(f"{stored}/certificates")
-    issued.select(F.to_json(F.struct("*")).alias("value")).write.text(f"{stored}/documents")
+    issued.select(F.to_json(F.struct("*")).alias("value")).write.text(f"{stored}/documents", compression="gzip")
     return issued
 
 
