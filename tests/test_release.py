@@ -6,7 +6,10 @@ import json
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from tests.fixture import ROWS, small_tables, ts
+from vaxlake.operators import doses
 from vaxlake.operators.storage import latest_version, list_children
 from vaxlake.plans import integrity, release, safety
 
@@ -38,6 +41,18 @@ def test_certificate_documents_are_compressed(spark, scratch):
     assert {f.rsplit(".", 1)[1] for f in files if f.startswith("part-")} == {"gz"}
 
 
+def test_no_task_gets_most_doses_of_the_anonymous_counts(spark, scratch, monkeypatch):
+    # Made-up patients, 60 at one site and day.
+    monkeypatch.setattr(doses, "PART_ROWS", 2)
+    t = small_tables(spark, {"appointments": [(f"A{i}", ts("05-03"), "North") for i in range(60)]})
+    assert doses.even_parts(t) == 31
+    out = os.path.join(scratch, uuid.uuid4().hex)
+    found = release.publish_anonymous_doses(spark, t, target=out).collect()
+    assert [tuple(r) for r in found] == [("V01", "unknown", "2021-05", "North", 60, 60)]
+    rows = spark.read.parquet(latest_version(spark, f"{out}/left-0")).groupBy(F.input_file_name()).count()
+    assert max(r["count"] for r in rows.collect()) < 10
+
+
 def test_small_groups_lose_detail_and_then_are_withheld(spark, scratch):
     # Made-up patients without registration: 3 at North in May, 1 at South in May, 1 at South in June.
     rows = {"appointments": [(f"A{i}", ts("05-03"), "North") for i in range(3)]

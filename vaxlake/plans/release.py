@@ -71,22 +71,26 @@ def publish_anonymous_doses(spark: SparkSession, source, fewest: int = 10, as_of
     withheld. Stores the published groups and the number of doses ``withheld``.
     """
     t = open_tables(spark, source)
-    birthdays = agreed_registrations(D.patient_rows(t)).select(F.col("ssno").alias("patient"), "birthday")
+    # Every shuffle has parts of a bounded number of rows, so no task's memory grows with the tables.
+    parts = D.even_parts(t)
+    birthdays = agreed_registrations(D.patient_rows(t, parts)).select(F.col("ssno").alias("patient"), "birthday")
     ages = F.coalesce(age_group(age_years("birthday", as_of)), F.lit("unknown"))
     # One row per patient and most detailed group, which all levels count from.
-    rest = (D.dose_records(t).select("patient", "date", "vaccinationpoint", "vaccine").distinct()
-            .withColumn("month", F.date_format("date", "yyyy-MM"))
+    rest = (D.dose_vaccines(t, parts).withColumn("month", F.date_format("date", "yyyy-MM")).drop("date")
+            .repartition(parts, "patient")
             .groupBy("patient", "vaccine", "month", "vaccinationpoint").agg(F.count(F.lit(1)).alias("doses"))
             .join(birthdays, "patient", "left").withColumn("agegroup", ages).drop("birthday"))
     target = target or run_dir(spark, "anonymous_doses")
     published = None
     for level, keys in enumerate(LEVELS):
         rest = spark.read.parquet(replace_table(rest, f"{target}/left-{level}"))
-        sizes = (rest.groupBy(*keys, "patient").agg(F.sum("doses").alias("doses"))
+        # A patient's rows meet first, so each part counts its patients without another shuffle of them.
+        sizes = (rest.repartition(parts, "patient").groupBy(*keys, "patient").agg(F.sum("doses").alias("doses"))
                  .groupBy(*keys).agg(F.sum("doses").alias("doses"), F.count("patient").alias("patients"))
                  .where(F.col("patients") >= fewest))
+        sizes = spark.read.parquet(replace_table(sizes, f"{target}/sizes-{level}"))
         published = sizes if published is None else published.unionByName(sizes, allowMissingColumns=True)
-        rest = rest.join(sizes.select(*keys), keys, "left_anti")
+        rest = rest.repartition(parts, *keys).join(sizes.select(*keys), keys, "left_anti")
     columns = [*LEVELS[0], "doses", "patients"]
     withheld = rest.agg(F.coalesce(F.sum("doses"), F.lit(0)).alias("doses"))
     stored = replace_tables({"published": published.select(*columns), "withheld": withheld}, f"{target}/release")
