@@ -81,3 +81,8 @@ def test_doses_and_patients_are_shuffled_once(spark):
 def test_certificates_shuffle_doses_by_patient_once(spark):
     text = plan_text(release.vaccinated(RawTables(spark, data_dir("sf0.001"))))
     assert text.count("hashpartitioning(patient#") == 1
+
+
+def test_symptom_shares_shuffle_doses_and_diagnoses_by_patient_once(spark):
+    text = plan_text(safety.symptom_frequency(spark, data_dir("sf0.001")))
+    assert text.count("Exchange hashpartitioning(patient#") == 2
