@@ -51,6 +51,22 @@ def test_passages_equal_brute_force(spark):
         assert (bytes(got[doc][0]), got[doc][1]) == (kept, spans), doc
 
 
+def test_only_fragments_that_differ_send_their_bytes(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 100) for _ in range(20)] * 3
+    changed = texts[0][:300] + "#" + texts[0][301:]
+    context = spark.sparkContext
+    hot = context.broadcast(np.zeros(0, np.int64))
+
+    def sent(texts):
+        docs = documents(spark, texts).select("doc_id", "text").repartition(4)
+        slots = passages.slot_bits(passages.whole_repeats(docs, hot).where("slot is not null"))
+        return sum(len(r.content) for r in passages.different_fragments(docs, hot, context.broadcast(slots)).collect())
+
+    assert sent(texts) == 0
+    assert 0 < sent([*texts, changed]) < 4000
+
+
 def test_merged_transforms_sort_like_one(spark):
     rng = random.Random(2)
     strings = list({bytes(rng.choice(b"abc") for _ in range(rng.randint(5, 40))) for _ in range(200)})

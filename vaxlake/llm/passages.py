@@ -2,11 +2,13 @@
 
 Equal passages are brought together by anchors: of the 20-byte strings in a
 100-byte window, the one with the least hash. Windows in a row with the same
-anchor form a fragment, and fragments are dealt out by anchor. Each task splits
-its fragments into shards, sorts the suffixes of each shard into a
-Burrows-Wheeler transform, and merges the transforms by refining their
-interleaving one character at a time. After 100 steps the blocks of the merged
-order are the intervals of suffixes that share 100 bytes.
+anchor form a fragment. Digests of the fragments are dealt out by anchor first:
+they find fragments that are repeated as a whole. Only where an anchor has
+different fragments, their bytes follow. Each task splits them into shards,
+sorts the suffixes of each shard into a Burrows-Wheeler transform, and merges
+the transforms by refining their interleaving one character at a time. After 100
+steps the blocks of the merged order are the intervals of suffixes that share
+100 bytes.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ PASSAGE = 100
 ANCHOR = 20
 SLOT_BITS = 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
-BUFFER = 1 << 22
+BUFFER = 1 << 20
 SHARD = 1 << 20
 HOT_SHARE = 10_000
 
@@ -66,9 +68,11 @@ def fragments(data: np.ndarray, ends: np.ndarray, hot: np.ndarray) -> tuple[np.n
     hashes = gram_hashes(data)
     rank = hashes >> np.uint64(1)
     if len(hot):
-        table = np.zeros(1 << SLOT_BITS, bool)
-        table[hot] = True
-        rank |= table[slots(hashes)].astype(np.uint64) << np.uint64(63)
+        # A small table rules out most places before the slots are looked up.
+        slot, coarse = slots(hashes), np.zeros(1 << 20, bool)
+        coarse[hot >> (SLOT_BITS - 20)] = True
+        near = np.flatnonzero(coarse[slot >> (SLOT_BITS - 20)])
+        rank[near[np.isin(slot[near], hot, kind="sort")]] |= np.uint64(1 << 63)
     # The position in the low bits makes the leftmost of equal anchors win.
     least = rank & ~np.uint64((1 << 24) - 1) | np.arange(len(rank), dtype=np.uint64)
     span, width = 1, PASSAGE - ANCHOR + 1
@@ -78,7 +82,7 @@ def fragments(data: np.ndarray, ends: np.ndarray, hot: np.ndarray) -> tuple[np.n
     least = np.minimum(least[:len(least) - (width - span)], least[width - span:])
     anchor = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
     start = np.arange(len(anchor))
-    inside = start + PASSAGE <= ends[np.searchsorted(ends, start, "right")]
+    inside = start + PASSAGE <= np.repeat(ends, np.diff(ends, prepend=0))[:len(start)]
     start, anchor = start[inside], anchor[inside]
     new = np.append(True, (np.diff(anchor) != 0) | (np.diff(start) != 1))[:len(start)]
     first = np.flatnonzero(new)
@@ -97,7 +101,7 @@ def buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
                 np.array(doc, np.int64), np.array(offset, np.int64))
 
     held, size = [], 0
-    for batch in blocks(batches):
+    for batch in blocks(batches, limit=BUFFER):
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         for doc, text in zip(batch.column("doc_id").to_pylist(), texts):
             for at in range(0, max(len(text or b"") - PASSAGE + 1, 0), BUFFER):
@@ -124,7 +128,7 @@ def shard_transform(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> tu
     while True:
         after = rank[base + (offset + span) % ring]
         key = rank * (int(rank.max()) + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key.astype(np.min_scalar_type(key.max())), kind="stable")  # short keys sort faster
         new = np.diff(key[order], prepend=-1) != 0
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(new) - 1
@@ -144,6 +148,8 @@ def shared_prefixes(strings: list[bytes], length: int = PASSAGE, shard: int = SH
     # Bytes move up by one, so that only the ends are 0.
     text = text + np.uint16(1)
     text[start + size - 1] = 0
+    if text.max() < 256:  # always so in UTF-8; single bytes sort faster
+        text = text.astype(np.uint8)
     part = (start // shard).astype(np.uint16)
     suffixes, before, source = [], [], []
     for k in np.unique(part):
@@ -156,17 +162,19 @@ def shared_prefixes(strings: list[bytes], length: int = PASSAGE, shard: int = SH
     suffixes, before, mix = map(np.concatenate, (suffixes, before, source))
     # mix tells which shard the next suffix comes from; it is sorted by ever longer prefixes.
     interval = np.zeros(len(mix), np.int32)
-    for _ in range(length):
-        place = np.argsort(mix, kind="stable")
-        character = np.empty_like(before)
-        character[place] = before
-        order = np.argsort(character, kind="stable")
-        mix, character, interval = mix[order], character[order], interval[order]
-        new = (character[1:] != character[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.append(0, np.cumsum(new)).astype(np.int32)
+    for step in range(length):
+        if step == 0 or part[-1]:  # a single shard has nothing to interleave, so its order stays
+            place = np.argsort(mix, kind="stable")
+            character = np.empty_like(before)
+            character[place] = before
+            order = np.argsort(character, kind="stable")
+            mix, character = mix[order], character[order]
+            other = character[1:] != character[:-1]
+        moved = interval[order]
+        np.cumsum(other | (moved[1:] != moved[:-1]), out=interval[1:])
     merged = np.empty(len(mix), np.int64)
     merged[np.argsort(mix, kind="stable")] = suffixes
-    string = np.searchsorted(start, merged, "right") - 1
+    string = np.repeat(np.arange(len(size)), size)[merged]
     return string, merged - start[string], interval
 
 
@@ -218,33 +226,91 @@ def repeated_spans(doc: np.ndarray, start: np.ndarray, content: list[bytes], anc
     return tuple(np.array(c, np.int64) for c in zip(*spans)) if spans else (np.zeros(0, np.int64),) * 3
 
 
-def anchor_slots(texts: DataFrame, hot: Broadcast) -> DataFrame:
-    """(slot, n): how many fragments have an anchor in each hash slot."""
+def placed_fragments(batches: Iterator[pa.RecordBatch], hot: np.ndarray,
+                     among: np.ndarray | None = None) -> Iterator[tuple[np.ndarray | list[bytes], ...]]:
+    """(anchor hash, doc_id, start, anchor's place in the fragment, content) of the fragments of each buffer.
+
+    ``among`` has a bit for each slot; fragments in slots without it are left out.
+    """
+    for data, ends, doc, offset in buffers(batches):
+        first, last, at, anchor = fragments(data, ends, hot)
+        if among is not None:
+            slot = slots(anchor.astype(np.uint64))
+            keep = np.flatnonzero(among[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
+            first, last, at, anchor = first[keep], last[keep], at[keep], anchor[keep]
+        text = np.searchsorted(ends, first, "right")
+        start = first - np.append(0, ends[:-1])[text] + offset[text]
+        whole = data.tobytes()
+        content = [whole[a:b] for a, b in zip(first.tolist(), (last + PASSAGE).tolist())]
+        yield anchor.astype(np.uint64).view(np.int64), doc[text], start, at - first, content
+
+
+def hot_slots(texts: DataFrame) -> np.ndarray:
+    """Hash slots that hold a large share of all anchors, at most 2 * HOT_SHARE of them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, ends, _, _ in buffers(batches):
-            slot, n = np.unique(slots(fragments(data, ends, hot.value)[3].astype(np.uint64)), return_counts=True)
-            yield pa.record_batch({"slot": slot.astype(np.int32), "n": n.astype(np.int32)})
+            slot, n = np.unique(slots(fragments(data, ends, np.zeros(0, np.int64))[3].astype(np.uint64)), return_counts=True)
+            # What a hot slot lacks by this is less than half its share.
+            many = n > n.sum() / (2 * HOT_SHARE)
+            many &= n > 1
+            yield pa.record_batch({"slot": np.append(-1, slot[many]).astype(np.int32), "n": np.append(n.sum(), n[many])})
 
-    return texts.mapInArrow(count, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = stored(texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")), "passages")
+    total = counts.where("slot = -1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    many = counts.where((F.col("slot") >= 0) & (F.col("n") > total / (2 * HOT_SHARE)) & (F.col("n") > 100))
+    return many.select("slot").toArrow().column("slot").to_numpy().astype(np.int64)
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of bytes in passages that start earlier in the corpus.
+def later_copies(digests: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which fragments have the digest of one that starts earlier.
 
-    Spans may touch or overlap. Rows without doc_id take no part. Rows that repeat a
-    doc_id and text count as one document.
+    The first copy is none of them, also where its row comes twice.
     """
-    context = documents.sparkSession.sparkContext
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = stored(anchor_slots(texts, context.broadcast(np.zeros(0, np.int64))), "passages")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # At most HOT_SHARE slots can hold more than this share of the fragments.
-    many = counts.where((F.col("n") > total / HOT_SHARE) & (F.col("n") > 100)).select("slot").toArrow()
-    hot = context.broadcast(many.column("slot").to_numpy().astype(np.int64))
-    # One bit per slot, whatever the corpus: set if two or more fragments fall into it.
-    again = anchor_slots(texts, hot).where("n > 1").select((F.col("slot") / 65536).cast("int").alias("page"),
-                                                           (F.col("slot") % 65536).alias("bit"))
+    order = np.lexsort((place, doc, digests))
+    digests, doc, place = digests[order], doc[order], place[order]
+    new = np.append(True, digests[1:] != digests[:-1])[:len(order)]
+    lead = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    later = np.empty(len(order), bool)
+    later[order] = (doc != doc[lead]) | (place != place[lead])
+    return later
 
+
+def whole_repeats(texts: DataFrame, hot: Broadcast) -> DataFrame:
+    """(doc_id, start, end) of fragments repeated as a whole, and the ``slot`` of anchors with different fragments.
+
+    Each row has either a span or a slot.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for anchor, doc, start, _, content in placed_fragments(batches, hot.value):
+            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, content), np.uint64, len(content))
+            # Fragments have fewer than 256 bytes.
+            place = start << 8 | np.fromiter(map(len, content), np.int64, len(content))
+            # Copies of a fragment met here need no comparison, so they may go to any task.
+            known = later_copies(digests, doc, place)
+            yield pa.record_batch({"bucket": np.where(known, place ^ doc, anchor), "known": known,
+                                   "digest": digests.view(np.int64), "doc_id": doc, "place": place})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            bucket, known, digests, doc, place = (c.to_numpy() for c in table.columns)
+            later = known | later_copies(digests, doc, place)
+            start = place[later] >> 8
+            yield pa.record_batch({"doc_id": doc[later], "start": start, "end": start + (place[later] & 255),
+                                   "slot": pa.nulls(len(start), pa.int32())})
+            bucket, digests = bucket[~known], digests[~known]
+            first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)])
+            mixed = np.minimum.reduceat(digests, first) != np.maximum.reduceat(digests, first)
+            slot = np.unique(slots(bucket[first[mixed]].view(np.uint64))).astype(np.int32)
+            none = pa.nulls(len(slot), pa.int64())
+            yield pa.record_batch({"doc_id": none, "start": none, "end": none, "slot": slot})
+
+    return (texts.mapInArrow(digest, "bucket long, known boolean, digest long, doc_id long, place long")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(compare, "doc_id long, start long, end long, slot int"))
+
+
+def slot_bits(found: DataFrame) -> np.ndarray:
+    """One bit for each slot, whatever the corpus: set for those in ``found``."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "page"):
             page, bit = table.column("page").to_numpy(), table.column("bit").to_numpy()
@@ -253,53 +319,58 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 bits[bit[page == p]] = True
                 yield pa.record_batch({"page": pa.array([p], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()])})
 
-    pages = again.repartition("page").sortWithinPartitions("page").mapInArrow(pack, "page int, bits binary").toArrow()
+    places = found.select((F.col("slot") / 65536).cast("int").alias("page"), (F.col("slot") % 65536).alias("bit"))
+    pages = places.repartition("page").sortWithinPartitions("page").mapInArrow(pack, "page int, bits binary").toArrow()
     table = np.zeros((1 << (SLOT_BITS - 16), 8192), np.uint8)
     for page, bits in zip(pages.column("page").to_pylist(), pages.column("bits").to_pylist()):
         table[page] = np.frombuffer(bits, np.uint8)
-    shared = context.broadcast(table.ravel())
+    return table.ravel()
+
 
+def different_fragments(texts: DataFrame, hot: Broadcast, mixed: Broadcast) -> DataFrame:
+    """(bucket, doc_id, start, anchor, content) of the fragments in ``mixed`` slots.
+
+    Most copies of a fragment are left out, but never the first one.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Where this task's first copy of a fragment lies. Later copies are repeats as a
-        # whole, so only their places are sent on, without the bytes.
-        sent: dict[bytes, tuple[int, int]] = {}
-        for data, ends, doc, offset in buffers(batches):
-            first, last, at, anchor = fragments(data, ends, hot.value)
-            slot = slots(anchor.astype(np.uint64))
-            keep = np.flatnonzero(shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
-            first, last, at, anchor = first[keep], last[keep], at[keep], anchor[keep]
-            text = np.searchsorted(ends, first, "right")
-            begins = np.append(0, ends[:-1])
-            whole = data.tobytes()
-            start = first - begins[text] + offset[text]
-            content: list[bytes | None] = []
-            for a, b, place in zip(first.tolist(), last.tolist(), zip(doc[text].tolist(), start.tolist())):
-                part = whole[a:b + PASSAGE]
+        sent: dict[bytes, tuple[int, int]] = {}  # where this task's first copy of a fragment lies
+        for bucket, doc, start, anchor, content in placed_fragments(batches, hot.value, mixed.value):
+            new = []
+            for i, (part, place) in enumerate(zip(content, zip(doc.tolist(), start.tolist()))):
                 key = xxhash.xxh3_128_digest(part)
-                if sent.get(key, place) < place:
-                    content.append(None)
-                else:
+                if key not in sent or place < sent[key]:
                     sent[key] = place
-                    content.append(part)
-            if len(sent) > 1_000_000:  # copies of forgotten fragments are sent whole again
+                    new.append(i)
+            if len(sent) > 200_000:  # copies of forgotten fragments are sent again
                 sent.clear()
-            yield pa.record_batch({
-                "bucket": anchor.astype(np.uint64).view(np.int64), "doc_id": doc[text], "start": start,
-                "length": last - first + PASSAGE, "anchor": at - first, "content": pa.array(content, pa.binary())})
+            rows = np.array(new, np.int64)
+            yield pa.record_batch({"bucket": bucket[rows], "doc_id": doc[rows], "start": start[rows],
+                                   "anchor": anchor[rows], "content": pa.array([content[i] for i in new], pa.binary())})
+
+    return texts.mapInArrow(deal, "bucket long, doc_id long, start long, anchor long, content binary")
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """(doc_id, start, end) of bytes in passages that start earlier in the corpus.
+
+    Spans may touch or overlap. Rows without doc_id take no part. Rows that repeat a
+    doc_id and text count as one document.
+    """
+    context = documents.sparkSession.sparkContext
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    hot = context.broadcast(hot_slots(texts))
+    repeats = stored(whole_repeats(texts, hot), "passages")
+    mixed = context.broadcast(slot_bits(repeats.where("slot is not null")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, least=50_000):
-            known = table.filter(table.column("content").is_null())
-            doc, start, length = (known.column(c).to_numpy() for c in ("doc_id", "start", "length"))
-            yield pa.record_batch({"doc_id": doc, "start": start, "end": start + length})
-            table = table.filter(table.column("content").is_valid())
+        for table in whole_groups(batches, least=5000):  # most of these fit one shard
             doc, start, anchor = (table.column(c).to_numpy() for c in ("doc_id", "start", "anchor"))
             a, b, c = repeated_spans(doc, start, table.column("content").to_pylist(), anchor)
             yield pa.record_batch({"doc_id": a, "start": b, "end": c})
 
-    dealt = texts.mapInArrow(deal, "bucket long, doc_id long, start long, length long, anchor long, content binary")
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        search, "doc_id long, start long, end long")
+    found = (different_fragments(texts, hot, mixed).repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(search, "doc_id long, start long, end long"))
+    return found.union(repeats.where("slot is null").select("doc_id", "start", "end"))
 
 
 def join_spans(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
