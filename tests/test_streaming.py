@@ -165,3 +165,31 @@ def test_reminders_in_any_order_equal_those_of_the_whole_table(spark, scratch):
     got = [tuple(r) for r in S.standing_reminders(spark, f"{folder}/sink").collect()]
     assert got
     assert_same_rows(got, duck_for(source).execute(result_sql("stream_overdue_dose_reminders")).fetchall())
+
+
+def test_reminders_read_each_table_once_and_reach_rows_without_a_patient(spark, scratch, monkeypatch):
+    folder = os.path.join(scratch, f"once-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    # Made-up events and visits; one visitor has no patient id.
+    days = {n: dt.datetime(2021, 1, 1) + dt.timedelta(days=n) for n in (0, 50, 200)}
+    t = small_tables(spark, {"vaccination_events": [(d, "S1", "B1") for d in days.values()]})
+    for name in ("vaccination_events", "batches", "vaccine_types"):
+        t[name].write.parquet(f"{folder}/{name}.parquet")
+    plans, write = {}, S.write_attempt
+
+    def noting(df, target, *by):
+        plans[os.path.relpath(target, folder)] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, target, *by)
+
+    monkeypatch.setattr(S, "write_attempt", noting)
+    for rows in ([(None, 0), (None, 0), ("A", 0), ("B", 200)], [(None, 50), ("A", 0)], []):
+        _append(spark, folder, [(p, "S1", days[n]) for p, n in rows])
+        S.start_overdue_reminders(spark, folder, f"{folder}/sink", f"{folder}/ck")
+    actions = S.read_sink(spark, f"{folder}/sink").select("batch", "patient", "last_date", "action").collect()
+    day0 = days[0].date()
+    assert {tuple(r) for r in actions} == {
+        (0, None, day0, "send"), (0, "A", day0, "send"), (1, None, day0, "withdraw")}
+    assert [r.last_date for r in S.standing_reminders(spark, f"{folder}/sink").collect()] == [day0]
+    # The calls, and from the second micro-batch on also the earlier actions.
+    assert [plans[f"sink/batch={n}"].count("FileScan parquet") for n in (0, 1)] == [1, 2]
+    assert not any("InMemoryTableScan" in plan for plan in plans.values())

@@ -23,7 +23,9 @@ still counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.functions.columns import day
@@ -113,23 +115,35 @@ def read_sink(spark: SparkSession, sink: str, before: int | None = None,
     return spark.read.option("basePath", sink).parquet(*paths).drop("attempt", "month")
 
 
+def _stored_by_month(spark: SparkSession, sink: str, before: int) -> DataFrame | None:
+    """Output of the micro-batches before ``before``, or None.
+
+    Literals on its partition column ``month`` prune the scan to the months needed.
+    """
+    paths = _finished_paths(spark, sink, before)
+    return spark.read.option("basePath", sink).parquet(*paths) if paths else None
+
+
 def _earlier_in_months(spark: SparkSession, sink: str, batch_id: int, rows: DataFrame,
-                       date_col: str, keep: "list[str] | tuple" = ()) -> DataFrame | None:
+                       date_col: str) -> DataFrame | None:
     """Earlier micro-batch output of the months that ``rows`` touch."""
-    paths = _finished_paths(spark, sink, batch_id)
-    if not paths:
+    stored = _stored_by_month(spark, sink, batch_id)
+    if stored is None:
         return None
-    stored = spark.read.option("basePath", sink).parquet(*paths)
     months = rows.select(F.date_format(date_col, "yyyy-MM")).distinct().collect()
-    # Literals on the partition column prune the scan to the few months touched.
-    return stored.where(F.col("month").isin([m[0] for m in months])).drop(*{"attempt", "month", "batch"}.difference(keep))
+    return stored.where(F.col("month").isin([m[0] for m in months])).drop("attempt", "month", "batch")
+
+
+def _months_written(spark: SparkSession, sink: str, batch_id: int) -> list[str]:
+    """The months in a micro-batch's output, by the names of its folders."""
+    folders = list_children(spark, finished_attempt(spark, _batch_folder(sink, batch_id)))
+    return [f.removeprefix("month=") for f in folders if f.startswith("month=")]
 
 
 # Output schemas of the sinks.
 SITE_DAY_SCHEMA = "vaccinationpoint string, date date, doses bigint"
 DOSE_SCHEMA = "patient string, date date, vaccinationpoint string, first_time timestamp_ntz"
 ALERT_SCHEMA = "patient string, symptom string, date date, last_dose_date date"
-CALL_SCHEMA = "patient string, last_date date, dose_number int, due_date date, open boolean"
 REMINDER_SCHEMA = "patient string, last_date date, dose_number int, due_date date, action string"
 
 
@@ -285,10 +299,34 @@ def dose_calls(patients: DataFrame, within_days: int) -> DataFrame:
                        F.coalesce(missed, F.lit(False)).alias("open"))
 
 
-def _latest(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each dose day's values of ``columns`` in the last micro-batch that gave them."""
-    last = F.max_by(F.struct(*columns), "batch").alias("last")
-    return rows.groupBy(*REMINDER_KEY).agg(last).select(*REMINDER_KEY, "last.*")
+def reminder_actions(calls: DataFrame, sent: DataFrame | None, batch_id: int, before: dt.date | None,
+                     now: dt.date) -> DataFrame:
+    """What to send, withdraw or correct as micro-batch ``batch_id`` moves the clock from ``before`` to ``now``.
+
+    ``calls`` holds what dose days called for up to this micro-batch and ``sent`` the
+    earlier actions, or None. Both come together in one grouping, which also matches
+    rows without a patient; each dose day's last values count.
+    """
+    # Nothing is sent before its due date. What the first micro-batch closes was never open.
+    state = (calls.where((F.col("due_date") < F.lit(now)) & (F.col("open") | (F.col("batch") > 0)))
+             .select(*REMINDER_KEY, "batch", "dose_number", "open"))
+    if sent is None:
+        state = state.withColumns({"told_in": F.lit(None).cast("int"), "told": F.lit(None).cast("int"),
+                                   "standing": F.lit(None).cast("boolean")})
+    else:
+        state = state.unionByName(sent.select(
+            *REMINDER_KEY, F.col("batch").alias("told_in"), F.col("dose_number").alias("told"),
+            (F.col("action") != "withdraw").alias("standing")), allowMissingColumns=True)
+    # Values of fixed width are grouped without sorting.
+    state = state.groupBy(*REMINDER_KEY).agg(
+        F.max("batch").alias("batch"), *(F.max_by(c, "batch").alias(c) for c in ("dose_number", "open")),
+        *(F.max_by(c, "told_in").alias(c) for c in ("told", "standing")))
+    passed = F.lit(False) if before is None else F.col("due_date") >= F.lit(before)
+    standing = F.coalesce("standing", F.lit(False))
+    action = (F.when(F.col("open") & ~standing, "send").when(~F.col("open") & standing, "withdraw")
+              .when(F.col("open") & (F.col("told") != F.col("dose_number")), "correct"))
+    return (state.where((F.col("batch") == batch_id) | passed).withColumn("action", action)
+            .where("action is not null").select(*REMINDER_KEY[:2], "dose_number", "due_date", "action"))
 
 
 def start_overdue_reminders(spark: SparkSession, folder: str, sink: str, checkpoint: str,
@@ -314,43 +352,25 @@ def start_overdue_reminders(spark: SparkSession, folder: str, sink: str, checkpo
 
     def remind(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
-        changed.persist()
-        write_batch(changed.agg(F.max("latest").alias("latest")), clock_sink, batch_id)
+        # The latest day is noted while the calls are written, so the state is read once.
+        noted = Observation()
+        changed = changed.observe(noted, F.max("latest").alias("latest"))
         write_batch(dose_calls(changed, within_days), calls_sink, batch_id, by_month_of="due_date")
-        changed.unpersist()
+        latest = F.lit(noted.get["latest"]).cast("date").alias("latest")
+        write_batch(session.range(0, 1, 1, 1).select(latest), clock_sink, batch_id)
         clock = read_sink(session, clock_sink, batch_id + 1)
         before, now = clock.agg(F.max(F.when(F.col("batch") < batch_id, F.col("latest"))), F.max("latest")).first()
-        calls = read_sink(session, calls_sink, batch_id + 1, CALL_SCHEMA)
-        new = calls.where(F.col("batch") == batch_id)
+        calls = _stored_by_month(session, calls_sink, batch_id + 1)
+        if calls is None:
+            return
         # Months of the reminders that this micro-batch can change.
-        months = new.select(F.trunc("due_date", "MM").alias("due_date"))
-        passed = F.lit(False)
+        months = F.col("month").isin(_months_written(session, calls_sink, batch_id))
         if before is not None:
-            passed = F.col("due_date").between(before, now)
-            months = months.union(session.range(1).select(
-                F.explode(F.sequence(F.trunc(F.lit(before), "MM"), F.lit(now), F.expr("interval 1 month")))))
-        earlier = _earlier_in_months(session, calls_sink, batch_id + 1, months, "due_date", keep=["batch"])
-        if earlier is None:
-            return
-        touched = new.select(*REMINDER_KEY).withColumn("touched", F.lit(True))
-        state = (_latest(earlier, "dose_number", "open").withColumn("touched", passed)
-                 .unionByName(touched, allowMissingColumns=True))
-        sent = _earlier_in_months(session, sink, batch_id, months, "due_date", keep=["batch"])
-        if sent is not None:
-            told = _latest(sent, F.col("dose_number").alias("told"), "action")
-            state = state.unionByName(told, allowMissingColumns=True)
-        else:
-            state = state.withColumns({"told": F.lit(None).cast("int"), "action": F.lit(None).cast("string")})
-        # Grouping instead of joining also brings rows without a patient together.
-        state = state.groupBy(*REMINDER_KEY).agg(*(
-            F.max(c).alias(c) for c in ("dose_number", "open", "touched", "told", "action"))).where("touched")
-        wanted = F.col("open") & (F.col("due_date") < F.lit(now))
-        standing = F.coalesce(F.col("action") != "withdraw", F.lit(False))
-        action = (F.when(wanted & ~standing, "send").when(~wanted & standing, "withdraw")
-                  .when(wanted & (F.col("told") != F.col("dose_number")), "correct"))
-        actions = state.withColumn("action", action).where("action is not null")
-        write_batch(actions.select("patient", "last_date", "dose_number", "due_date", "action"),
-                    sink, batch_id, by_month_of="due_date")
+            months |= F.col("month").between(*(F.date_format(F.lit(d), "yyyy-MM") for d in (before, now)))
+        sent = _stored_by_month(session, sink, batch_id)
+        actions = reminder_actions(calls.where(months), None if sent is None else sent.where(months),
+                                   batch_id, before, now)
+        write_batch(actions, sink, batch_id, by_month_of="due_date")
 
     return _run(patients.writeStream.outputMode("update").foreachBatch(remind), checkpoint, available_now)
 
@@ -358,8 +378,9 @@ def start_overdue_reminders(spark: SparkSession, folder: str, sink: str, checkpo
 def standing_reminders(spark: SparkSession, sink: str) -> DataFrame:
     """The reminders sent and not withdrawn since."""
     actions = read_sink(spark, sink, empty_schema=REMINDER_SCHEMA)
-    return _latest(actions, "dose_number", "action").where("action != 'withdraw'").select(
-        "patient", "last_date", "dose_number", "due_date")
+    standing = F.max_by(F.col("action") != "withdraw", "batch").alias("standing")
+    return (actions.groupBy(*REMINDER_KEY).agg(F.max_by("dose_number", "batch").alias("dose_number"), standing)
+            .where("standing").select("patient", "last_date", "dose_number", "due_date"))
 
 
 def stream_overdue_dose_reminders(spark: SparkSession, source, target: str | None = None) -> DataFrame:
