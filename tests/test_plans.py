@@ -86,3 +86,10 @@ def test_certificates_shuffle_doses_by_patient_once(spark):
 def test_symptom_shares_shuffle_doses_and_diagnoses_by_patient_once(spark):
     text = plan_text(safety.symptom_frequency(spark, data_dir("sf0.001")))
     assert text.count("Exchange hashpartitioning(patient#") == 2
+
+
+def test_symptoms_around_the_first_dose_join_the_doses_once(spark):
+    text = plan_text(safety.symptoms_before_after_dose(spark, data_dir("sf0.001")))
+    assert text.count("appointments.parquet") == 1
+    # The doses, and the diagnoses for their distinct rows.
+    assert text.count("Exchange hashpartitioning(patient#") == 2

@@ -91,3 +91,17 @@ def test_symptoms_count_on_both_sides_of_the_first_dose(spark):
             ("P3", "cough", ts("05-03")), ("P5", "cough", ts("05-20"))]
     found = safety.symptoms_before_after_dose(spark, small_tables(spark, {"diagnoses": seen})).collect()
     assert sorted(map(tuple, found)) == [("V01", "fever", 2, 1, 2, 2.0), ("V03", "cough", 2, 0, 1, None)]
+
+
+def test_symptoms_around_the_first_dose_with_missing_and_repeated_values(spark):
+    # Made-up rows: one visitor has no patient id, one diagnosis has no symptom, and rows come twice.
+    rows = {"appointments": [("P1", ts("05-03"), "North"), ("P1", ts("05-03"), "North"), (None, ts("05-03"), "North"),
+                             (None, ts("05-10"), "North")],
+            "diagnoses": [("P9", "cough", ts("01-01")), ("P9", "cough", ts("12-31")), (None, "fever", ts("05-04")),
+                          ("P1", None, ts("05-04")), ("P1", "fever", ts("05-02")), ("P1", "fever", ts("05-02")),
+                          ("P1", "fever", ts("05-05")), ("P1", "fever", None)]}
+    t = small_tables(spark, rows)
+    want = {("V01", None, 2, 0, 1, None), ("V01", "fever", 2, 1, 1, 1.0)}
+    for tables in (t, doses.bucket_dose_records(t, buckets=2)):
+        assert set(map(tuple, safety.symptoms_before_after_dose(spark, tables).collect())) == want
+    assert safety.symptoms_before_after_dose(spark, small_tables(spark, {"diagnoses": []})).count() == 0
